@@ -41,16 +41,23 @@ def normalize_text_columns(raw: DataFrame) -> DataFrame:
     return text.select(*KEY_RAW_COLUMNS, missing.cast("int").alias("missing_fields"))
 
 
-def parse_fields(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def parse_fields(raw: DataFrame, keep: tuple[str, ...] = (), original: bool = False) -> DataFrame:
     """Every raw row parsed into the 21 cleaned columns, before any row is dropped.
 
-    `keep` names collapsed raw columns to carry along, and `<raw>_missing` flags
-    (for the numeric raw fields) may be requested the same way. Parsing runs in
+    `keep` names collapsed raw columns to carry along (a name that is also a
+    cleaned column is carried as `<name>_text`), and `<raw>_missing` flags (for
+    the numeric raw fields) may be requested the same way. With `original`, the
+    untouched raw row is carried as the struct `_original`. Parsing runs in
     stages (text, tokens, casts, checks) so that each regular expression is
     evaluated once per value.
     """
-    text = collapsed(raw)
-    carried = [c for c in keep if c in RAW_COLUMNS]
+    raw = ensure_raw_columns(raw)
+    text = raw.select(
+        *[T.collapse_ws(c).alias(c) for c in RAW_COLUMNS],
+        *([F.struct(*RAW_COLUMNS).alias("_original")] if original else []),
+    )
+    carried = [F.col(c).alias(f"{c}_text" if c in CLEANED_COLUMNS else c) for c in keep if c in RAW_COLUMNS]
+    carried += [F.col("_original")] if original else []
     flags = [c for c in keep if c.endswith("_missing")]
 
     tokens = text.select(
@@ -66,11 +73,12 @@ def parse_fields(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         T.age_pair("age_raw").alias("_age_pair"),
         T.display_datetime_text("block_datetime_raw").alias("_display"),
         F.regexp_replace("fee_recipient_raw", r"(?i)^fee recipient:\s*", "").alias("_recipient"),
-        F.col("age_raw").alias("_age_text"),
+        F.col("age_raw").alias("_age"),
         F.col("source_url").alias("_source_url"),
-        F.col("scraped_at_utc").alias("_scraped_text"),
+        F.col("scraped_at_utc").alias("_scraped"),
     )
 
+    carried = [c for c in tokens.columns if c == "_original" or c.endswith("_text") or c in RAW_COLUMNS]
     casts = tokens.select(
         *carried, *flags,
         *[F.col(f"_tok_{n}").try_cast("double").alias(f"_d_{n}") for n, _, _ in NUMERIC_FIELDS],
@@ -82,9 +90,9 @@ def parse_fields(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         F.col("_pct_burnt").try_cast("double").alias("burnt_fees_percent"),
         T.age_pair_seconds("_age_pair").alias("age_seconds_at_scrape"),
         T.parse_display_datetime("_display").alias("_from_display"),
-        T.iso_instant("_scraped_text").alias("_scraped_ts"),
+        T.iso_instant("_scraped").alias("_scraped_ts"),
         F.trim("_recipient").alias("_recipient"),
-        "_age_text", "_source_url", "_scraped_text",
+        "_age", "_source_url", "_scraped",
     )
 
     values = casts.select(
@@ -97,7 +105,7 @@ def parse_fields(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         "blobs_percent", "gas_used_percent", "burnt_fees_percent", "age_seconds_at_scrape",
         "_from_display", "_scraped_ts",
         F.when(F.col("_recipient") == "", F.lit("Unknown")).otherwise(F.col("_recipient")).alias("fee_recipient"),
-        "_age_text", "_source_url", "_scraped_text",
+        "_age", "_source_url", "_scraped",
     )
 
     micros = F.try_subtract(F.unix_micros("_scraped_ts"),
@@ -120,9 +128,9 @@ def parse_fields(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return resolved.select(
         *carried, *flags,
         *[F.col(c) for c in CLEANED_COLUMNS if c not in ("age_raw", "source_url", "scraped_at_utc")],
-        F.col("_age_text").alias("age_raw"),
+        F.col("_age").alias("age_raw"),
         F.col("_source_url").alias("source_url"),
-        F.col("_scraped_text").alias("scraped_at_utc"),
+        F.col("_scraped").alias("scraped_at_utc"),
     )
 
 
@@ -156,6 +164,12 @@ def standardize_recipient(raw: DataFrame) -> DataFrame:
     return parsed.select("block_number_raw", "fee_recipient")
 
 
+def recipient_column(c: str = "fee_recipient_raw"):
+    """Recipient label without a leading `Fee Recipient:`; blank becomes `Unknown`."""
+    text = F.trim(F.regexp_replace(T.collapse_ws(c), r"(?i)^fee recipient:\s*", ""))
+    return F.coalesce(F.nullif(text, F.lit("")), F.lit("Unknown"))
+
+
 def parse_raw_rows(raw: DataFrame) -> DataFrame:
     """Every raw row as a candidate cleaned row (21 columns), before any row is dropped."""
     return parse_fields(raw).select(*CLEANED_COLUMNS)

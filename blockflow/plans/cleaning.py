@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blockflow.operators import cleaning as C
+from blockflow.session import stage_table
 from blockflow.sources.tables import read_raw_blocks
 
 
 def cleaned_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned block table built from the raw rows of `data_dir`."""
-    return C.clean_blocks(read_raw_blocks(spark, data_dir))
+    """The cleaned block table built from the raw rows of `data_dir`, stored once for reuse."""
+    return stage_table(C.clean_blocks(read_raw_blocks(spark, data_dir)))
 
 
 def clean_blocks(spark: SparkSession, data_dir: str) -> DataFrame:

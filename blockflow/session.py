@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "blockflow",
@@ -64,3 +64,19 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     spark.conf.set("spark.checkpoint.dir", fallback)
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
+
+
+def stage_table(df: DataFrame) -> DataFrame:
+    """Materialise an intermediate table in the cluster's checkpoint folder, if one is set.
+
+    Later steps then read the stored rows instead of recomputing the lineage
+    (parsing and deduplication) for every branch of their plan, and a lost
+    executor does not force that recomputation. Without a checkpoint folder the
+    frame is returned as it is.
+    """
+    spark = df.sparkSession
+    if not (spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)):
+        return df
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+    return df.checkpoint(eager=True)
