@@ -40,17 +40,13 @@ def build_session(master: str | None = None, app_name: str = "blockflow",
 
 
 def shared_dir(spark: SparkSession, name: str) -> str:
-    """A fresh sub-folder of the cluster's checkpoint folder.
+    """A fresh sub-folder for a written table, in storage every executor can reach.
 
-    Jobs that must cut lineage or hand a table from one step to the next write
-    there, because every executor and the driver can read it. The folder comes
-    from `spark.checkpoint.dir`; it is an error to call this without one.
+    It lies under the cluster's checkpoint folder (`spark.checkpoint.dir`) or,
+    when none is set, under the session's table folder (`spark.sql.warehouse.dir`).
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; it must name a shared folder")
+    base = (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+            or spark.conf.get("spark.sql.warehouse.dir"))
     return os.path.join(base, f"{name}-{uuid.uuid4().hex}")
 
 
