@@ -146,10 +146,11 @@ def over_series(df: DataFrame, key: str, build: Callable[[DataFrame, Window], Da
 
 def with_row_position(df: DataFrame, key: str, group: str | None = None,
                       name: str = "position", chunk_rows: int = DEFAULT_CHUNK_ROWS,
-                      max_buckets: int = DEFAULT_MAX_BUCKETS) -> DataFrame:
+                      max_buckets: int = DEFAULT_MAX_BUCKETS, tiebreak: str | None = None) -> DataFrame:
     """Adds the zero-based position of each row in `key` order (within `group`, if given).
 
-    `key` must be unique within a group. Rows are numbered within buckets of the
+    `key` must be an integer; rows with equal keys are ordered by `tiebreak`,
+    which must make the order total within a group. Rows are numbered within buckets of the
     key (a shuffle by bucket) and offset by the bucket start, taken from a
     broadcast table of bucket counts whose size is bounded by `max_buckets`
     per group.
@@ -160,7 +161,7 @@ def with_row_position(df: DataFrame, key: str, group: str | None = None,
     groups = [group] if group else []
     if n <= chunk_rows:
         # At most `chunk_rows` rows: number them within one ordered partition per group.
-        ordered = Window.partitionBy(*groups).orderBy(key)
+        ordered = Window.partitionBy(*groups).orderBy(key, *([tiebreak] if tiebreak else []))
         return df.withColumn(name, (F.row_number().over(ordered) - 1).cast("bigint"))
     width = _bucket_width(int(lo), int(hi), max_buckets)
     framed = df.withColumn("_bucket", _bucket_expr(key, int(lo), width))
@@ -168,7 +169,7 @@ def with_row_position(df: DataFrame, key: str, group: str | None = None,
     running = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select(*groups, "_bucket",
                            F.coalesce(F.sum("_cnt").over(running), F.lit(0)).alias("_start"))
-    in_bucket = Window.partitionBy(*groups, "_bucket").orderBy(key)
+    in_bucket = Window.partitionBy(*groups, "_bucket").orderBy(key, *([tiebreak] if tiebreak else []))
     return (framed.join(F.broadcast(starts), [*groups, "_bucket"])
             .withColumn(name, (F.col("_start") + F.row_number().over(in_bucket) - 1).cast("bigint"))
             .drop("_bucket", "_start"))
