@@ -16,8 +16,8 @@ import json
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import ElementwiseProduct, StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import ElementwiseProduct, StandardScaler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
@@ -91,10 +91,16 @@ def kept_features(coverage: DataFrame) -> list[str]:
 
 
 def complete_cases(labelled: DataFrame, features: list[str]) -> DataFrame:
-    """Labelled rows with every feature present, plus the assembled `features` vector."""
-    numeric = labelled.select("block_number", LABEL, *[_numeric(c).alias(c) for c in features])
-    complete = numeric.dropna(subset=features)
-    return VectorAssembler(inputCols=features, outputCol="features").transform(complete)
+    """Labelled rows with every feature present, plus the assembled `features` vector.
+
+    The values are gathered into one array and tested with one predicate, so the
+    optimizer sees a single filter instead of one null test per feature (per-column
+    filters over dozens of derived columns make constraint inference blow up).
+    """
+    values = F.array(*[_numeric(c) for c in features])
+    with_values = labelled.select("block_number", LABEL, values.alias("_values"))
+    complete = with_values.where(F.forall("_values", lambda v: v.isNotNull()))
+    return complete.select("block_number", LABEL, array_to_vector("_values").alias("features"))
 
 
 def _split_key() -> F.Column:
@@ -183,7 +189,7 @@ def grid_search_cv(train: DataFrame, estimator, grid, parallelism: int = 4):
     evaluator = BinaryClassificationEvaluator(labelCol=LABEL, rawPredictionCol="rawPrediction",
                                               metricName="areaUnderROC", numBins=0)
     cv = CrossValidator(estimator=estimator, estimatorParamMaps=grid, evaluator=evaluator,
-                        foldCol="fold", parallelism=parallelism, seed=SPLIT_SEED)
+                        numFolds=FOLDS, foldCol="fold", parallelism=parallelism, seed=SPLIT_SEED)
     model = cv.fit(train)
     rows = []
     for i, (params, mean, std) in enumerate(zip(grid, model.avgMetrics, model.stdMetrics)):
