@@ -173,3 +173,31 @@ def with_row_position(df: DataFrame, key: str, group: str | None = None,
     return (framed.join(F.broadcast(starts), [*groups, "_bucket"])
             .withColumn(name, (F.col("_start") + F.row_number().over(in_bucket) - 1).cast("bigint"))
             .drop("_bucket", "_start"))
+
+
+def max_of_earlier_rows(df: DataFrame, key: str, value: str, name: str,
+                        chunk_rows: int = DEFAULT_CHUNK_ROWS,
+                        max_buckets: int = DEFAULT_MAX_BUCKETS) -> DataFrame:
+    """Adds `name`: the largest `value` among all rows whose `key` is smaller (null for the first).
+
+    `key` must be a unique integer. The running maximum over the whole series is
+    split in two: a per-bucket maximum, whose prefix over earlier buckets is taken
+    on the small bucket table (at most `max_buckets` rows) and broadcast, and a
+    running maximum inside each bucket, partitioned by bucket.
+    """
+    lo, hi, n = _key_stats(df, key)
+    before = Window.orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    if lo is None or n <= chunk_rows:
+        if lo is None:
+            return df.withColumn(name, F.lit(None).cast(df.schema[value].dataType))
+        # Few enough rows for one ordered partition.
+        return df.withColumn(name, F.max(value).over(before))
+    width = _bucket_width(int(lo), int(hi), max_buckets)
+    framed = df.withColumn("_bucket", _bucket_expr(key, int(lo), width))
+    per_bucket = framed.groupBy("_bucket").agg(F.max(value).alias("_bucket_max"))
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = per_bucket.select("_bucket", F.max("_bucket_max").over(earlier).alias("_prefix_max"))
+    inside = Window.partitionBy("_bucket").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    return (framed.join(F.broadcast(prefix), "_bucket")
+            .withColumn(name, F.greatest(F.col("_prefix_max"), F.max(value).over(inside)))
+            .drop("_bucket", "_prefix_max"))
