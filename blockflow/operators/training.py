@@ -97,10 +97,15 @@ def complete_cases(labelled: DataFrame, features: list[str]) -> DataFrame:
     optimizer sees a single filter instead of one null test per feature (per-column
     filters over dozens of derived columns make constraint inference blow up).
     """
+    return feature_vectors(labelled, features, ["block_number", LABEL])
+
+
+def feature_vectors(rows: DataFrame, features: list[str], keep: list[str]) -> DataFrame:
+    """`keep` columns and the `features` vector of the rows that have every feature."""
     values = F.array(*[_numeric(c) for c in features])
-    with_values = labelled.select("block_number", LABEL, values.alias("_values"))
+    with_values = rows.select(*keep, values.alias("_values"))
     complete = with_values.where(F.forall("_values", lambda v: v.isNotNull()))
-    return complete.select("block_number", LABEL, array_to_vector("_values").alias("features"))
+    return complete.select(*keep, array_to_vector("_values").alias("features"))
 
 
 def _split_key() -> F.Column:
@@ -252,3 +257,34 @@ def full_grids():
 
 def grid_size(forest: dict) -> int:
     return len(list(itertools.product(*forest.values())))
+
+
+# Settings of the models fitted once (without a search) for live scoring.
+LIVE_LOGISTIC_C = 1.0
+LIVE_FOREST = {"trees": 50, "depth": 8}
+
+
+def fit_direction_models(train: DataFrame) -> dict[str, PipelineModel]:
+    """Logistic regression and random forest fitted once on the training rows, scaler included."""
+    scaler = population_scaler(train)
+    scaled = scaler.transform(train).cache()
+    n = scaled.count()
+    lr = LogisticRegression(featuresCol="scaled", labelCol=LABEL, elasticNetParam=0.0, standardization=False,
+                            regParam=1.0 / (LIVE_LOGISTIC_C * max(n, 1)), maxIter=200)
+    rf = RandomForestClassifier(featuresCol="scaled", labelCol=LABEL, seed=SPLIT_SEED,
+                                numTrees=LIVE_FOREST["trees"], maxDepth=LIVE_FOREST["depth"])
+    models = {"logistic_regression": fit_scoring_pipeline(scaler, lr.fit(scaled)),
+              "random_forest": fit_scoring_pipeline(scaler, rf.fit(scaled))}
+    scaled.unpersist()
+    return models
+
+
+def direction_calls(model: PipelineModel, vectors: DataFrame, name: str, keep: list[str]) -> DataFrame:
+    """Per row: `higher` when the class-1 probability is at least 0.5, else `lower`, with confidence."""
+    p = vector_to_array("probability")[1]
+    scored = model.transform(vectors).select(*keep, p.alias("_p"))
+    return scored.select(
+        F.lit(name).alias("model"), *keep,
+        F.when(F.col("_p") >= 0.5, F.lit("higher")).otherwise(F.lit("lower")).alias("direction"),
+        F.greatest(F.col("_p"), 1 - F.col("_p")).alias("confidence"),
+        F.col("_p").alias("probability_higher"))

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blockflow.operators import cleaning as C
-from blockflow.session import stage_table
+from blockflow.schemas import CLEANED_COLUMNS
+from blockflow.session import shared_dir, stage_table
+from blockflow.sources.sinks import write_stage_csv
 from blockflow.sources.tables import read_raw_blocks
 
 
@@ -55,3 +57,13 @@ def dedup_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coerce_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.coerce_numeric_columns(read_raw_blocks(spark, data_dir))
+
+
+def export_stage_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Writes the cleaned table as header CSV, ascending by block, and returns the text read back.
+
+    Columns keep the cleaned table's order; missing, NaN and infinite values are
+    blank and floats keep ten significant digits.
+    """
+    path = output or shared_dir(spark, "cleaned-csv")
+    return write_stage_csv(cleaned_blocks(spark, data_dir), path, CLEANED_COLUMNS, order_by="block_number")

@@ -133,3 +133,9 @@ def missing_feature_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = labelled_blocks(spark, data_dir)
     features = M.kept_features(M.feature_coverage(labelled, M.candidate_features(labelled.columns)))
     return M.missing_feature_audit(engineered(spark, data_dir), features)
+
+
+def direction_models(spark: SparkSession, data_dir: str):
+    """Both models fitted once on the training split of the stored history, and their features."""
+    rows, features = prepared(spark, data_dir)
+    return M.fit_direction_models(rows.where(F.col("split") == "train")), features
