@@ -120,18 +120,26 @@ def spike_points(engineered: DataFrame, max_points: int = SPIKE_MAX_POINTS) -> D
 
 
 def _pair_stats(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
-    """One aggregate of complete-pair count and centred sums for every pair, in long form."""
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        x, y = F.col(a).cast("double"), F.col(b).cast("double")
-        aggs += [F.regr_count(y, x).alias(f"n{i}"), F.regr_sxx(y, x).alias(f"sxx{i}"),
-                 F.regr_syy(y, x).alias(f"syy{i}"), F.regr_sxy(y, x).alias(f"sxy{i}")]
-    row = df.agg(*aggs)
-    entries = [F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                        F.col(f"n{i}").alias("pairs"), F.col(f"sxx{i}").alias("sxx"),
-                        F.col(f"syy{i}").alias("syy"), F.col(f"sxy{i}").alias("sxy"))
-               for i, (a, b) in enumerate(pairs)]
-    return row.select(F.explode(F.array(*entries)).alias("_s")).select("_s.*")
+    """Complete-pair count and centred sums for every pair, one row per pair.
+
+    Each row is unpivoted into one (pair, x, y) entry per pair and grouped by pair,
+    so the work per input row is the same as one wide aggregate over all pairs, but
+    the generated code stays small and the partial aggregates (one per pair and
+    task) are all that is shuffled. Pairs without any complete row get count 0.
+    """
+    entries = F.array(*[F.struct(F.lit(i).alias("i"), F.col(a).cast("double").alias("x"),
+                                 F.col(b).cast("double").alias("y")) for i, (a, b) in enumerate(pairs)])
+    long = df.select(F.explode(entries).alias("_e")).select("_e.*")
+    stats = long.groupBy("i").agg(F.regr_count("y", "x").alias("pairs"), F.regr_sxx("y", "x").alias("sxx"),
+                                  F.regr_syy("y", "x").alias("syy"), F.regr_sxy("y", "x").alias("sxy"))
+    # The pair list is fixed by the caller (tens of entries), so it is a constant-size table.
+    ids = df.sparkSession.range(len(pairs)).select(F.col("id").cast("int").alias("i"))
+    names_a = F.array(*[F.lit(a) for a, _ in pairs])
+    names_b = F.array(*[F.lit(b) for _, b in pairs])
+    return (ids.join(stats, "i", "left")
+            .select(F.element_at(names_a, F.col("i") + 1).alias("col_a"),
+                    F.element_at(names_b, F.col("i") + 1).alias("col_b"),
+                    F.coalesce("pairs", F.lit(0)).alias("pairs"), "sxx", "syy", "sxy"))
 
 
 def _pearson(min_pairs: int = MIN_CORRELATION_PAIRS) -> Column:

@@ -62,17 +62,20 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return fallback
 
 
-def stage_table(df: DataFrame) -> DataFrame:
-    """Materialise an intermediate table in the cluster's checkpoint folder, if one is set.
+def stage_table(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Store an intermediate table as Parquet in the cluster's checkpoint folder and read it back.
 
     Later steps then read the stored rows instead of recomputing the lineage
-    (parsing and deduplication) for every branch of their plan, and a lost
-    executor does not force that recomputation. Without a checkpoint folder the
-    frame is returned as it is.
+    (parsing and deduplication) for every branch of their plan, a lost executor
+    does not force that recomputation, and reads of the stored table get column
+    pruning and pushed filters. The table is computed once (an RDD checkpoint
+    would compute it twice: once to count, once to save). Without a checkpoint
+    folder the frame is returned as it is.
     """
     spark = df.sparkSession
-    if not (spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)):
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base:
         return df
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
-    return df.checkpoint(eager=True)
+    path = os.path.join(base, f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
