@@ -290,3 +290,83 @@ SELECT CAST(capture_id AS BIGINT) AS capture_id, CAST(poll_id AS BIGINT) AS poll
   CAST(floor((epoch_us(newest) - epoch_us(ts)) / 1000000) AS BIGINT) AS lag_seconds
 FROM w WHERE epoch_us(newest) - epoch_us(ts) > 60000000
 """
+
+BUILDER_ACTIVITY_SQL = f"""
+WITH {_BLOCKS}, r AS (SELECT *, {_RATIO} AS x FROM blocks)
+SELECT fee_recipient, count(*) AS blocks, count(*) / (SELECT CAST(count(*) AS DOUBLE) FROM blocks) AS share,
+  avg(x) AS avg_congestion, avg(base_fee_gwei) AS avg_base_fee_gwei, sum(reward_eth) AS total_reward_eth,
+  min(block_number) AS first_block, max(block_number) AS last_block
+FROM r GROUP BY fee_recipient
+"""
+
+HOURLY_CONGESTION_PROFILE_SQL = f"""
+WITH {_BLOCKS}, r AS (SELECT *, {_RATIO} AS x FROM blocks WHERE block_datetime_utc IS NOT NULL)
+SELECT CAST(isodow(block_datetime_utc) - 1 AS INTEGER) AS day_of_week_utc,
+  CAST(hour(block_datetime_utc) AS INTEGER) AS hour_utc, count(*) AS blocks, avg(x) AS avg_congestion,
+  avg(CASE WHEN x >= 0.8 THEN 1.0 ELSE 0.0 END) AS high_share, avg(base_fee_gwei) AS avg_base_fee_gwei
+FROM r GROUP BY ALL
+"""
+
+_TEN = ["txn_count", "gas_used", "base_fee_gwei", "reward_eth", "burnt_fees_eth", "congestion_ratio",
+        "rolling_avg_txn_20", "rolling_avg_gas_used_20", "rolling_avg_base_fee_20", "rolling_avg_congestion_20"]
+
+_TEN_LONG = " UNION ALL ".join(
+    f"SELECT block_number, '{c}' AS name, {i} AS pos, CAST({c} AS DOUBLE) AS v FROM rolled" for i, c in enumerate(_TEN))
+
+CORRELATION_MATRIX_SQL = f"""
+WITH {_ROLLED}, long AS ({_TEN_LONG}),
+pairs AS (
+  SELECT a.name AS col_a, b.name AS col_b, regr_count(b.v, a.v) AS n, regr_sxx(b.v, a.v) AS sxx,
+         regr_syy(b.v, a.v) AS syy, regr_sxy(b.v, a.v) AS sxy
+  FROM long a JOIN long b USING (block_number) GROUP BY a.name, b.name
+)
+SELECT col_a, col_b, CAST(n AS BIGINT) AS pairs,
+  CASE WHEN n >= 3 AND sxx * syy > 0 THEN sxy / sqrt(sxx * syy) END AS r
+FROM pairs
+"""
+
+TOP_CORRELATED_PAIRS_SQL = f"""
+WITH m AS ({CORRELATION_MATRIX_SQL}),
+o AS (SELECT * FROM (VALUES {', '.join(f"('{c}', {i})" for i, c in enumerate(_TEN))}) t(name, pos)),
+u AS (
+  SELECT m.col_a, m.col_b, m.r, oa.pos AS pa, ob.pos AS pb FROM m
+  JOIN o oa ON oa.name = m.col_a JOIN o ob ON ob.name = m.col_b
+  WHERE oa.pos < ob.pos AND m.r IS NOT NULL
+)
+SELECT CAST(row_number() OVER (ORDER BY abs(r) DESC, pa, pb) AS INTEGER) AS rank, col_a, col_b, r
+FROM u ORDER BY abs(r) DESC, pa, pb LIMIT 5
+"""
+
+FLAG_COUNTS_SQL = f"""
+WITH {_ROLLED}, f AS (
+  SELECT congestion_ratio,
+    CASE WHEN congestion_ratio >= 0.8 THEN 1 ELSE 0 END AS high,
+    CASE WHEN rolling_avg_base_fee_20 <> 0 AND base_fee_gwei / rolling_avg_base_fee_20 >= 1.5 THEN 1 ELSE 0 END AS spike
+  FROM rolled
+)
+SELECT count(*) AS blocks, count_if(high = 1) AS high_congestion_blocks, count_if(spike = 1) AS base_fee_spikes,
+  quantile_cont(congestion_ratio, 0.5) AS median_congestion
+FROM f
+"""
+
+SPIKE_POINTS_SQL = f"""
+WITH {_BLOCKS}, r AS (SELECT block_number, {_RATIO} AS x, base_fee_gwei FROM blocks),
+h AS (SELECT *, row_number() OVER (ORDER BY block_number) - 1 AS i, count(*) OVER () AS k FROM r WHERE x >= 0.8)
+SELECT block_number, x AS congestion_ratio, base_fee_gwei FROM h WHERE i % CAST(ceil(k / 120.0) AS BIGINT) = 0
+"""
+
+TREND_SERIES_DOWNSAMPLED_SQL = f"""
+WITH {_ROLLED}, long AS (
+  SELECT 'base_fee_gwei' AS series, block_number, base_fee_gwei AS value FROM rolled WHERE base_fee_gwei IS NOT NULL
+  UNION ALL SELECT 'congestion_ratio', block_number, congestion_ratio FROM rolled WHERE congestion_ratio IS NOT NULL
+  UNION ALL SELECT 'rolling_avg_congestion_20', block_number, rolling_avg_congestion_20 FROM rolled
+    WHERE rolling_avg_congestion_20 IS NOT NULL
+), p AS (
+  SELECT *, row_number() OVER (PARTITION BY series ORDER BY block_number) - 1 AS i,
+    count(*) OVER (PARTITION BY series) AS n, min(value) OVER (PARTITION BY series) AS lo,
+    max(value) OVER (PARTITION BY series) AS hi
+  FROM long
+)
+SELECT series, block_number, value, CASE WHEN hi = lo THEN 0.5 ELSE (value - lo) / (hi - lo) END AS scaled
+FROM p WHERE i % CAST(ceil(n / 700.0) AS BIGINT) = 0
+"""
