@@ -6,14 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blockflow.operators import cleaning as C
 from blockflow.schemas import CLEANED_COLUMNS
-from blockflow.session import shared_dir, stage_table
+from blockflow.session import shared_dir, shared_stage
 from blockflow.sources.sinks import write_stage_csv
-from blockflow.sources.tables import read_raw_blocks
+from blockflow.sources.tables import input_signature, read_raw_blocks, table_path
 
 
 def cleaned_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned block table built from the raw rows of `data_dir`, stored once for reuse."""
-    return stage_table(C.clean_blocks(read_raw_blocks(spark, data_dir)))
+    """The cleaned block table built from the raw rows of `data_dir`, stored once for reuse.
+
+    Jobs of one application that read the same, unchanged raw table share one
+    stored copy of the cleaned blocks.
+    """
+    signature = input_signature(spark, table_path(data_dir, "raw_blocks"))
+    return shared_stage(spark, "cleaned-blocks", signature, lambda: C.clean_blocks(read_raw_blocks(spark, data_dir)))
 
 
 def clean_blocks(spark: SparkSession, data_dir: str) -> DataFrame:

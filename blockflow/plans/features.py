@@ -7,10 +7,22 @@ from pyspark.sql import functions as F
 
 from blockflow.operators import features as FE
 from blockflow.plans.cleaning import cleaned_blocks
+from blockflow.session import shared_stage
+from blockflow.sources.tables import input_signature, table_path
 
 
 def engineered(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
-    return FE.engineer_features(cleaned_blocks(spark, data_dir), columns)
+    """The engineered block table (or `block_number` and `columns` of it), stored once for reuse.
+
+    The full table is computed once per application and unchanged raw input;
+    jobs needing a few columns read only those from the stored Parquet.
+    """
+    signature = input_signature(spark, table_path(data_dir, "raw_blocks"))
+    full = shared_stage(spark, "engineered-blocks", signature,
+                        lambda: FE.engineer_features(cleaned_blocks(spark, data_dir)))
+    if columns is None:
+        return full
+    return full.select("block_number", *[c for c in columns if c != "block_number"])
 
 
 def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:

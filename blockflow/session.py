@@ -62,6 +62,10 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return fallback
 
 
+# Stage tables written in this session, by (application, folder, name, input signature).
+_STAGED: dict[tuple, str] = {}
+
+
 def stage_table(df: DataFrame, name: str = "stage") -> DataFrame:
     """Store an intermediate table as Parquet in the cluster's checkpoint folder and read it back.
 
@@ -73,9 +77,34 @@ def stage_table(df: DataFrame, name: str = "stage") -> DataFrame:
     folder the frame is returned as it is.
     """
     spark = df.sparkSession
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    base = _checkpoint_base(spark)
+    if not base:
+        return df
+    path = os.path.join(base, f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _checkpoint_base(spark: SparkSession) -> str | None:
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
+def shared_stage(spark: SparkSession, name: str, reuse_key: tuple, build) -> DataFrame:
+    """A stage table shared by the jobs of one application: built and stored once per input.
+
+    `build()` makes the table; it is called only when no table of this name was
+    stored in this application under the same `reuse_key`, which must change
+    whenever the inputs change (see `sources.tables.input_signature`). This is how
+    a pipeline's later steps read a stage table an earlier step wrote.
+    """
+    base = _checkpoint_base(spark)
+    key = (spark.sparkContext.applicationId, base, name, reuse_key)
+    if base and key in _STAGED:
+        return spark.read.parquet(_STAGED[key])
+    df = build()
     if not base:
         return df
     path = os.path.join(base, f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
+    _STAGED[key] = path
     return spark.read.parquet(path)

@@ -23,6 +23,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def input_signature(spark: SparkSession, path: str) -> tuple:
+    """Path, size and modification time of every file under `path`; changes whenever the data does."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(root, True)
+    entries = []
+    while files.hasNext():
+        status = files.next()
+        entries.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(entries))
+
+
 def spread_input(df: DataFrame) -> DataFrame:
     """Spread a scan over all cores when it has fewer splits than the cluster has slots.
 
