@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the cleaning jobs return.
+"""DuckDB SQL stating what the cleaning jobs return.
 
 Tests run these over the same stored tables, registered as views under their
 table names, and compare them with the Spark jobs. They are a second, plain

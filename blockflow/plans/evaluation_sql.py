@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the evaluation jobs over held scores return.
+"""DuckDB SQL stating what the evaluation jobs over held scores return.
 
 Tests compare these with the Spark jobs over the same stored tables; the jobs
 never use them.

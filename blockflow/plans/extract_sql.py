@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the page-link jobs return.
+"""DuckDB SQL stating what the page-link jobs return.
 
 A block link is an `a` element whose href holds `/block/<digits>` and whose
 text, trimmed, is at least seven digits. Tests compare these with the Spark jobs;

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the feature, profile and settlement jobs return.
+"""DuckDB SQL stating what the feature, profile and settlement jobs return.
 
 All of them start from the cleaned block table as `CLEAN_BLOCKS_SQL` states it.
 Tests compare them with the Spark jobs; the jobs never use them.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the data-quality jobs return.
+"""DuckDB SQL stating what the data-quality jobs return.
 
 Tests compare these with the Spark jobs over the same stored tables; the jobs
 never use them.

@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a DuckDB reference statement over the same stored tables."""
+"""Comparing a Spark result with a DuckDB statement of it over the same stored tables."""
 
 from __future__ import annotations
 
