@@ -201,3 +201,35 @@ def test_direction_calls_treat_one_half_as_higher(spark):
     metrics = E.classification_metrics(scores).collect()[0]
     # The batch class treats one half as 0, so neither row is predicted positive.
     assert metrics["recall"] == 0.0 and metrics["precision"] == 0.0
+
+
+def test_approximate_deciles_stay_within_their_rank_error(spark, small_dir):
+    from blockflow.plans import quality
+
+    cleaned = cleaned_blocks(spark, small_dir)
+    deciles = quality.approx_quantiles(spark, small_dir).collect()
+    columns = {r["column_name"] for r in deciles}
+    values = {c: sorted(float(r[c]) for r in cleaned.select(c).collect() if r[c] is not None) for c in columns}
+    for r in deciles:
+        xs = values[r["column_name"]]
+        if not xs:
+            assert r["value"] is None
+            continue
+        below = sum(1 for x in xs if x < r["value"])
+        at_or_below = sum(1 for x in xs if x <= r["value"])
+        target = r["p"] * len(xs)
+        slack = len(xs) / 10_000 + 1
+        assert below - slack <= target <= at_or_below + slack, (r, below, at_or_below, target)
+
+
+def test_approximate_distinct_counts_are_close(spark, small_dir):
+    from blockflow.plans import quality
+    from blockflow.sources.tables import read_raw_blocks
+
+    approx = quality.approx_distinct_counts(spark, small_dir).collect()[0]
+    raw = read_raw_blocks(spark, small_dir)
+    exact_blocks = raw.select(F.nullif(F.trim("block_number_raw"), F.lit("")).alias("b")).where("b IS NOT NULL") \
+        .distinct().count()
+    exact_pages = raw.select("source_url", "scraped_at_utc").distinct().count()
+    assert abs(approx["distinct_blocks"] - exact_blocks) <= 0.05 * exact_blocks
+    assert abs(approx["distinct_pages"] - exact_pages) <= max(1, 0.05 * exact_pages)
