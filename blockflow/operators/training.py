@@ -230,9 +230,9 @@ def save_bundle(path: str, models: dict[str, PipelineModel], features: list[str]
     if bad:
         raise ValueError(f"feature list uses target columns: {bad}")
     for name, model in models.items():
-        model.write().overwrite().save(f"{path}/{name}")
+        model.write().save(f"{path}/{name}")
     meta = spark.createDataFrame([(json.dumps({"features": features, "models": sorted(models)}),)], "meta string")
-    meta.coalesce(1).write.mode("overwrite").json(f"{path}/meta")
+    meta.coalesce(1).write.mode("errorifexists").json(f"{path}/meta")
 
 
 def load_bundle(path: str, spark) -> tuple[dict[str, PipelineModel], list[str]]:
