@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from blockflow.operators import evaluation as E
 from blockflow.operators import training as M
 from blockflow.plans.features import engineered
-from blockflow.session import shared_dir, stage_table
+from blockflow.session import shared_dir, shared_stage
+from blockflow.sources.tables import input_signature, table_path
 
 
 def labelled_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,11 +31,17 @@ def feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepared(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
-    """Complete labelled rows with features, split and fold, stored once; and the feature names."""
-    labelled = stage_table(labelled_blocks(spark, data_dir))
+    """Complete labelled rows with features, split and fold, stored once; and the feature names.
+
+    Both stored tables are shared by the training jobs of one application over the
+    same unchanged raw table.
+    """
+    signature = input_signature(spark, table_path(data_dir, "raw_blocks"))
+    labelled = shared_stage(spark, "labelled-blocks", signature, lambda: labelled_blocks(spark, data_dir))
     features = M.kept_features(M.feature_coverage(labelled, M.candidate_features(labelled.columns)))
-    rows = M.stratified_split(M.complete_cases(labelled, features))
-    return stage_table(rows), features
+    rows = shared_stage(spark, "training-rows", signature,
+                        lambda: M.stratified_split(M.complete_cases(labelled, features)))
+    return rows, features
 
 
 def complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,40 +64,44 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return scaled.select("block_number", "split", vector_to_array("scaled").alias("scaled_features"))
 
 
-def _tuned(spark: SparkSession, data_dir: str, which: str):
+def _tuned(spark: SparkSession, data_dir: str, which: str, full_grid: bool = False):
+    """Cross-validated search for one model on the training split; the small grid unless `full_grid`."""
     rows, features = prepared(spark, data_dir)
     train = rows.where(F.col("split") == "train")
     scaler = M.population_scaler(train)
     scaled_train = scaler.transform(train)
+    logistic_c, max_iters, forest = M.full_grids() if full_grid else (M.QUICK_LOGISTIC_C, [100], M.QUICK_FOREST)
     if which == "logistic_regression":
-        estimator, grid = M.logistic_grid(M.QUICK_LOGISTIC_C, [100], train.count())
+        estimator, grid = M.logistic_grid(logistic_c, max_iters, train.count())
     else:
-        q = M.QUICK_FOREST
-        estimator, grid = M.forest_grid(q["trees"], q["depth"], q["min_leaf"], q["features"])
+        estimator, grid = M.forest_grid(forest["trees"], forest["depth"], forest["min_leaf"], forest["features"])
     model, results = M.grid_search_cv(scaled_train, estimator, grid)
     return rows, features, scaler, model, results
 
 
-def train_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, _, _, _, results = _tuned(spark, data_dir, "logistic_regression")
+def train_logistic_regression(spark: SparkSession, data_dir: str, full_grid: bool = False) -> DataFrame:
+    """Fold AUCs of every logistic-regression setting searched, best first."""
+    _, _, _, _, results = _tuned(spark, data_dir, "logistic_regression", full_grid)
     return results.withColumn("model", F.lit("logistic_regression"))
 
 
-def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, _, _, _, results = _tuned(spark, data_dir, "random_forest")
+def train_random_forest(spark: SparkSession, data_dir: str, full_grid: bool = False) -> DataFrame:
+    """Fold AUCs of every random-forest setting searched, best first."""
+    _, _, _, _, results = _tuned(spark, data_dir, "random_forest", full_grid)
     return results.withColumn("model", F.lit("random_forest"))
 
 
-def grid_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return train_logistic_regression(spark, data_dir).unionByName(train_random_forest(spark, data_dir))
+def grid_search_cv(spark: SparkSession, data_dir: str, full_grid: bool = False) -> DataFrame:
+    return (train_logistic_regression(spark, data_dir, full_grid)
+            .unionByName(train_random_forest(spark, data_dir, full_grid)))
 
 
-def train_models(spark: SparkSession, data_dir: str):
+def train_models(spark: SparkSession, data_dir: str, full_grid: bool = False):
     """Both tuned scoring pipelines, the prepared rows and the feature names."""
     pipelines = {}
     rows = features = None
     for name in ("logistic_regression", "random_forest"):
-        rows, features, scaler, model, _ = _tuned(spark, data_dir, name)
+        rows, features, scaler, model, _ = _tuned(spark, data_dir, name, full_grid)
         pipelines[name] = M.fit_scoring_pipeline(scaler, model.bestModel)
     return pipelines, rows, features
 
