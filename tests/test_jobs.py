@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import pytest
 from pyspark.ml.linalg import Vectors, VectorUDT
@@ -233,3 +234,14 @@ def test_approximate_distinct_counts_are_close(spark, small_dir):
     exact_pages = raw.select("source_url", "scraped_at_utc").distinct().count()
     assert abs(approx["distinct_blocks"] - exact_blocks) <= 0.05 * exact_blocks
     assert abs(approx["distinct_pages"] - exact_pages) <= max(1, 0.05 * exact_pages)
+
+
+def test_trained_models_predict_held_out_blocks(spark, data_root):
+    from blockflow.plans import training
+
+    metrics = training.train_direction_classifiers(spark, os.path.join(data_root, "sf0.01"))
+    held_out = {(r["model"], r["metric"]): r["value"]
+                for r in metrics.where("split = 'test'").collect()}
+    for model in ("logistic_regression", "random_forest"):
+        assert held_out[(model, "roc_auc")] > 0.65, held_out
+        assert held_out[(model, "accuracy")] > 0.6, held_out
