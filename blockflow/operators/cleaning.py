@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T_
 
 from blockflow.functions import text as T
 from blockflow.schemas import CLEANED_COLUMNS, KEY_RAW_COLUMNS, NUMERIC_FIELDS, RAW_COLUMNS, REQUIRED_FIELDS
@@ -247,3 +248,22 @@ def coerce_numeric_columns(raw: DataFrame) -> DataFrame:
     tokens = raw.select("block_number_raw",
                         *[T.whole_number_token(r).try_cast("double").alias(n) for n, r in names])
     return tokens.select("block_number_raw", *[T.to_int(T.finite(n)).alias(n) for n, _ in names])
+
+
+def coerce_stage_table(text: DataFrame, fields: list[tuple[str, T_.DataType]]) -> DataFrame:
+    """A stage table read back as text, typed again the way later stages read it.
+
+    Numbers must fill the whole (comma-free) value or become null, as in
+    `coerce_numeric_columns`; blank text is null; times are ISO 8601 instants.
+    """
+    out = []
+    for name, dtype in fields:
+        value = F.nullif(F.trim(F.col(name)), F.lit(""))
+        if isinstance(dtype, (T_.LongType, T_.IntegerType)):
+            value = T.to_int(T.finite(T.whole_number_token(F.col(name)).try_cast("double"))).cast(dtype)
+        elif isinstance(dtype, T_.DoubleType):
+            value = T.finite(T.whole_number_token(F.col(name)).try_cast("double"))
+        elif isinstance(dtype, T_.TimestampType):
+            value = T.iso_instant(value)
+        out.append(value.alias(name))
+    return text.select(*out)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blockflow.operators import cleaning as C
-from blockflow.schemas import CLEANED_COLUMNS
+from blockflow.schemas import CLEANED_COLUMNS, CLEANED_FIELDS
 from blockflow.session import shared_dir, shared_stage
-from blockflow.sources.sinks import write_stage_csv
+from blockflow.sources.sinks import read_stage_csv, write_stage_csv
 from blockflow.sources.tables import input_signature, read_raw_blocks, table_path
 
 
@@ -72,3 +72,14 @@ def export_stage_csv(spark: SparkSession, data_dir: str, output: str | None = No
     """
     path = output or shared_dir(spark, "cleaned-csv")
     return write_stage_csv(cleaned_blocks(spark, data_dir), path, CLEANED_COLUMNS, order_by="block_number")
+
+
+def scan_stage_csv(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Exports the cleaned table as stage CSV and reads it back typed, as a later stage would.
+
+    Columns are addressed by name (absent ones read as null), numbers are read
+    from the whole value and floats keep the ten significant digits of the export.
+    """
+    written = path or shared_dir(spark, "cleaned-csv")
+    write_stage_csv(cleaned_blocks(spark, data_dir), written, CLEANED_COLUMNS, order_by="block_number")
+    return C.coerce_stage_table(read_stage_csv(spark, written, CLEANED_COLUMNS), CLEANED_FIELDS)

@@ -245,3 +245,21 @@ def test_trained_models_predict_held_out_blocks(spark, data_root):
     for model in ("logistic_regression", "random_forest"):
         assert held_out[(model, "roc_auc")] > 0.65, held_out
         assert held_out[(model, "accuracy")] > 0.6, held_out
+
+
+def test_stage_csv_reads_back_as_the_cleaned_table(spark, small_dir):
+    from blockflow.plans import cleaning
+
+    back = {r["block_number"]: r for r in cleaning.scan_stage_csv(spark, small_dir).collect()}
+    original = cleaned_blocks(spark, small_dir).collect()
+    assert len(back) == len(original)
+    for row in original:
+        copy = back[row["block_number"]]
+        for c in CLEANED_COLUMNS:
+            a, b = row[c], copy[c]
+            if isinstance(a, float):
+                assert b == pytest.approx(a, rel=1e-9), (c, a, b)
+            elif c in ("age_raw", "fee_recipient", "source_url", "scraped_at_utc"):
+                assert (b or "") == (a or ""), (c, a, b)
+            else:
+                assert a == b, (c, a, b)
