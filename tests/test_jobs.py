@@ -263,3 +263,24 @@ def test_stage_csv_reads_back_as_the_cleaned_table(spark, small_dir):
                 assert (b or "") == (a or ""), (c, a, b)
             else:
                 assert a == b, (c, a, b)
+
+
+@pytest.mark.parametrize("chunk_rows", [3, 1_000_000])
+def test_late_captures_against_brute_force(spark, chunk_rows):
+    import datetime as dt
+
+    from blockflow.plans import live
+
+    # Made-up captures in arrival order, some taken minutes before captures that arrived earlier.
+    base = dt.datetime(2026, 4, 16, 2, 0, 0)
+    offsets = [0, 1, 2, 400, 401, 300, 402, 60, 403, 342, 404]
+    rows = [(100 + i, 10 + i // 3, (base + dt.timedelta(seconds=s)).strftime("%Y-%m-%dT%H:%M:%S+00:00"))
+            for i, s in enumerate(offsets)]
+    pages = spark.createDataFrame(rows, "capture_id bigint, poll_id bigint, scraped_at_utc string")
+    got = sorted((r["capture_id"], r["lag_seconds"]) for r in live.late_captures(pages, chunk_rows=chunk_rows).collect())
+    expected = []
+    for i, s in enumerate(offsets):
+        newest = max(offsets[:i], default=None)
+        if newest is not None and newest - s > 60:
+            expected.append((100 + i, newest - s))
+    assert got == expected
