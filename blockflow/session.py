@@ -27,6 +27,9 @@ def build_session(master: str | None = None, app_name: str = "blockflow",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Captured pages run to tens of kilobytes; smaller Arrow batches bound the
+        # memory of the Python workers that tokenise them.
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
         "spark.ui.enabled": "false",
     }
     if shuffle_partitions:
