@@ -24,16 +24,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def input_signature(spark: SparkSession, path: str) -> tuple:
-    """Path, size and modification time of every file under `path`; changes whenever the data does."""
+    """Size, file count and latest modification time of everything under `path`.
+
+    It changes whenever files are added, removed or rewritten. The totals are
+    gathered on the JVM side (one content summary and one listing), so a table
+    of very many files costs no per-file round trip from Python.
+    """
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    files = fs.listFiles(root, True)
-    entries = []
-    while files.hasNext():
-        status = files.next()
-        entries.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
-    return tuple(sorted(entries))
+    summary = fs.getContentSummary(root)
+    status = fs.getFileStatus(root)
+    latest = status.getModificationTime()
+    if status.isDirectory():
+        for child in fs.listStatus(root):
+            latest = max(latest, child.getModificationTime())
+    return (fs.makeQualified(root).toString(), summary.getLength(), summary.getFileCount(),
+            summary.getDirectoryCount(), latest)
 
 
 def spread_input(df: DataFrame) -> DataFrame:
