@@ -194,3 +194,16 @@ SELECT CAST(block_number_raw AS VARCHAR) AS block_number_raw, {_whole('block_num
        {_whole('txn_count_raw')} AS txn_count, {_whole('gas_limit_raw')} AS gas_limit
 FROM raw_blocks
 """
+
+# Time tokens in the collapsed row text: first date-time, first age, last Unix-time word.
+_DATETIME_TOKEN = r"\b20\d{2}-\d{2}-\d{2}\s+\d{1,2}:\d{2}:\d{2}\b"
+_AGE_TOKEN = rf"(?i)\b\d+\s+({_AGE_UNITS})\s+ago\b"
+_UNIX_TOKEN = r"\b1[5-9]\d{8,9}\b"
+
+EXTRACT_TIME_TOKENS_SQL = f"""
+SELECT CAST(block_number_raw AS VARCHAR) AS block_number_raw,
+  regexp_extract(t, '{_DATETIME_TOKEN}', 0) AS datetime_token,
+  regexp_extract(t, '{_AGE_TOKEN}', 0) AS age_token,
+  coalesce(regexp_extract_all(t, '{_UNIX_TOKEN}')[-1], '') AS unix_token
+FROM (SELECT block_number_raw, {_collapse('CAST(raw_row_text AS VARCHAR)')} AS t FROM raw_blocks) r
+"""
