@@ -284,3 +284,20 @@ def test_late_captures_against_brute_force(spark, chunk_rows):
         if newest is not None and newest - s > 60:
             expected.append((100 + i, newest - s))
     assert got == expected
+
+
+def test_stratified_split_of_the_labelled_history(spark, small_dir):
+    from blockflow.plans import training
+
+    split = training.stratified_split(spark, small_dir)
+    labels = {r["block_number"]: r["label"] for r in training.direction_label(spark, small_dir).collect()}
+    rows = split.collect()
+    assert {r["block_number"] for r in rows} == set(labels)
+    assert all(labels[r["block_number"]] == r["label"] for r in rows)
+    for label in (0, 1):
+        m = sum(1 for v in labels.values() if v == label)
+        test = round(0.2 * m)
+        validation = round(0.2 * (m - test))
+        got = [r["split"] for r in rows if r["label"] == label]
+        assert got.count("test") == test and got.count("validation") == validation
+        assert got.count("train") == m - test - validation
