@@ -102,7 +102,7 @@ def shared_stage(spark: SparkSession, name: str, reuse_key: tuple, build) -> Dat
     """
     base = _checkpoint_base(spark)
     key = (spark.sparkContext.applicationId, base, name, reuse_key)
-    if base and key in _STAGED:
+    if base and key in _STAGED and _exists(spark, _STAGED[key]):
         return spark.read.parquet(_STAGED[key])
     df = build()
     if not base:
@@ -111,3 +111,9 @@ def shared_stage(spark: SparkSession, name: str, reuse_key: tuple, build) -> Dat
     df.write.parquet(path)
     _STAGED[key] = path
     return spark.read.parquet(path)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
