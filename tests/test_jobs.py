@@ -301,3 +301,12 @@ def test_stratified_split_of_the_labelled_history(spark, small_dir):
         got = [r["split"] for r in rows if r["label"] == label]
         assert got.count("test") == test and got.count("validation") == validation
         assert got.count("train") == m - test - validation
+
+
+def test_reloaded_bundle_scores_like_the_saved_models(spark, small_dir):
+    from blockflow.plans import training
+
+    result = {r["model"]: r for r in training.model_bundle_roundtrip(spark, small_dir).collect()}
+    assert set(result) == {"logistic_regression", "random_forest"}
+    for row in result.values():
+        assert row["rows"] > 0 and row["changed"] == 0 and row["same_features"]
