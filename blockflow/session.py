@@ -9,6 +9,8 @@ entry points and tests use.
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,20 +78,24 @@ def stage_table(df: DataFrame, name: str = "stage") -> DataFrame:
     (parsing and deduplication) for every branch of their plan, a lost executor
     does not force that recomputation, and reads of the stored table get column
     pruning and pushed filters. The table is computed once (an RDD checkpoint
-    would compute it twice: once to count, once to save). Without a checkpoint
-    folder the frame is returned as it is.
+    would compute it twice: once to count, once to save). On a cluster without a
+    checkpoint folder the job stops: there is no place that all executors share.
     """
     spark = df.sparkSession
     base = _checkpoint_base(spark)
     if not base:
-        return df
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     path = os.path.join(base, f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
     return spark.read.parquet(path)
 
 
 def _checkpoint_base(spark: SparkSession) -> str | None:
-    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The cluster's shared folder; a session on one machine without one gets a temporary folder."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base and re.fullmatch(r"local(\[[^,\]]*(,[^\]]*)?\])?", spark.sparkContext.master):
+        base = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="blockflow-"))
+    return base
 
 
 def shared_stage(spark: SparkSession, name: str, reuse_key: tuple, build) -> DataFrame:
