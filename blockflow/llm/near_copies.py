@@ -25,9 +25,9 @@ from blockflow.session import stage_table
 SHINGLE_WORDS = 5
 LEAST_PERCENT = 85
 ORDERS, DEPTH = 8, 8
-NEIGHBOURS = 16
-# Pairs at the least similarity agree on fewer hashes than this about once in a thousand.
-LEAST_AGREEMENT = 0.85 - 3 * (0.85 * 0.15 / (ORDERS * DEPTH)) ** 0.5
+NEIGHBOURS = 32
+# Pairs at the least similarity agree on fewer hashes than this less than once in ten thousand.
+LEAST_AGREEMENT = 0.85 - 4 * (0.85 * 0.15 / (ORDERS * DEPTH)) ** 0.5
 ROW = ("doc_id", "text_hash")
 
 _TEXT_BITS = 14  # of a sort key; the other 50 bits are the shingle's
