@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 SLICE_TEXTS = 1 << 14
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 
