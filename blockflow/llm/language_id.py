@@ -189,7 +189,7 @@ def _suffix_automaton(text: np.ndarray, symbols: int) -> np.ndarray:
     return table
 
 
-@functools.lru_cache(maxsize=2)
+@functools.lru_cache(maxsize=1)
 def _parser(samples: tuple[Sample, ...]) -> CrossParser:
     return CrossParser(samples)
 

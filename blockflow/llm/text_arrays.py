@@ -75,6 +75,8 @@ def slices(texts: pa.Array, lower: bool = True) -> Iterator[tuple[int, np.ndarra
         part = data[offsets[first]:offsets[last]]
         yield first, _LOWER[part] if lower else part, offsets[first:last + 1] - offsets[first]
         first = last
+    # Workers live on after their task; what Arrow has freed should not stay with them.
+    pa.default_memory_pool().release_unused()
 
 
 def find_words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> Words:
