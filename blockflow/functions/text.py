@@ -138,10 +138,10 @@ def parse_display_datetime(text: Column | str) -> Column:
     Accepted forms: `2026-4-16 1:50:23` (one-digit parts allowed) and
     `Apr-16-2026 01:50:23 AM`.
     """
-    t = _col(text)
-    numeric = F.when(t.rlike(NUMERIC_DATETIME_SHAPE), F.try_to_timestamp(t, F.lit("yyyy-M-d H:m:s")))
+    t, utc = _col(text), F.lit(" +00:00")
+    numeric = F.when(t.rlike(NUMERIC_DATETIME_SHAPE), F.try_to_timestamp(F.concat(t, utc), F.lit("yyyy-M-d H:m:s XXX")))
     named = F.when(t.rlike(NAMED_MONTH_DATETIME_SHAPE),
-                   F.try_to_timestamp(F.upper(t), F.lit("MMM-d-yyyy h:m:s a")))
+                   F.try_to_timestamp(F.concat(F.upper(t), utc), F.lit("MMM-d-yyyy h:m:s a XXX")))
     return F.coalesce(numeric, named)
 
 
@@ -154,6 +154,7 @@ def seconds_to_timestamp(seconds: Column | str) -> Column:
 def iso_instant(text: Column | str) -> Column:
     """Collapsed ISO 8601 capture time (with offset, or UTC without one) as a timestamp."""
     t = F.regexp_replace(_col(text), "Z$", "+00:00")
+    t = F.when(t.rlike(r"\d:\d\d(:\d\d(\.\d+)?)?$") & ~t.rlike(r"[+-]\d\d:\d\d$"), F.concat(t, F.lit("+00:00"))).otherwise(t)
     return F.try_to_timestamp(F.nullif(t, F.lit("")))
 
 

@@ -83,9 +83,11 @@ def congestion_state_columns(ratio: Column) -> dict[str, Column]:
 
 def calendar_columns(ts: Column) -> dict[str, Column]:
     """UTC hour, weekday with Monday 0, and weekend flag; all null without a time."""
-    weekday = F.weekday(ts)
+    # From Unix seconds, so the session's time zone plays no part; 1970 began on a Thursday.
+    seconds = F.unix_seconds(ts)
+    weekday = F.pmod(F.floor(seconds / 86_400) + 3, F.lit(7))
     return {
-        "hour_utc": F.hour(ts).cast("int"),
+        "hour_utc": F.floor(F.pmod(seconds, F.lit(86_400)) / 3_600).cast("int"),
         "day_of_week_utc": weekday.cast("int"),
         "is_weekend_utc": F.when(ts.isNotNull(), (weekday >= 5).cast("int")),
     }

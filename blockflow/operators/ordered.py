@@ -4,8 +4,9 @@ The block history has no partition key: every frame ("the previous 20 rows",
 "the next row") is defined over the single sequence ordered by block number. A
 plain `Window.orderBy` would move the whole history into one task. Instead:
 
-1. One cheap aggregate gives the key range, which fixes a bucket width so that
-   there are at most `max_buckets` buckets of the key.
+1. One cheap aggregate gives the range of all but the outermost keys, which fixes
+   a bucket width so that there are at most `max_buckets` buckets and one more at
+   either end. A stray key far from all others thus widens no bucket.
 2. Rows are counted per bucket. That table is small by construction, so a
    running sum over it (the start position of each bucket) is computed in one
    task and then broadcast; its size is bounded by `max_buckets`, not by the data.
@@ -16,8 +17,8 @@ plain `Window.orderBy` would move the whole history into one task. Instead:
 4. Window functions run partitioned by chunk and ordered by the key, so every
    row of a chunk sees complete frames. Only each row's home copy is kept.
 
-A series of at most `chunk_rows` rows is one chunk and needs no routing. The
-result is exact for any chunk size: tests compare it with a global window.
+Series of every size take this path; a short one is a single chunk. The result
+is exact for any chunk size: tests compare it with a global window.
 Data moves through one shuffle (by chunk); the replicated halo adds about
 (history + bucket rows) / chunk rows to it.
 """
@@ -31,7 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Default number of rows per chunk partition.
-DEFAULT_CHUNK_ROWS = 1_000_000
+DEFAULT_CHUNK_ROWS = 200_000
 # Upper bound on the bucket table that is broadcast; about 40 bytes per bucket.
 DEFAULT_MAX_BUCKETS = 1 << 17
 
@@ -40,17 +41,25 @@ HOME = "_home"
 POSITION = "_pos"
 
 
+# Share of the rows that may lie in each of the two outer buckets.
+EDGE_SHARE = 0.001
+
+
 def _key_stats(df: DataFrame, key: str) -> tuple[int | None, int | None, int]:
-    row = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(key).alias("n")).first()
-    return row["lo"], row["hi"], row["n"]
+    """First and last key of the evenly cut range, and the number of keys."""
+    edges = F.percentile_approx(key, [EDGE_SHARE, 1 - EDGE_SHARE], 10_000)
+    row = df.agg(edges.alias("edges"), F.count(key).alias("n")).first()
+    return (*(row["edges"] or (None, None)), row["n"])
 
 
 def _bucket_width(lo: int, hi: int, max_buckets: int) -> int:
     return max(1, math.ceil((hi - lo + 1) / max_buckets))
 
 
-def _bucket_expr(key: str, lo: int, width: int) -> Column:
-    return F.expr(f"(`{key}` - ({lo})) div {width}")
+def _bucket_expr(key: str, lo: int, hi: int, width: int) -> Column:
+    """Bucket of a key, rising with the key; -1 and one past the last hold the keys outside the range."""
+    return F.expr(f"CASE WHEN `{key}` < {lo} THEN -1L WHEN `{key}` > {hi} THEN {(hi - lo) // width + 1}L "
+                  f"ELSE (`{key}` - ({lo})) div {width} END")
 
 
 def chunk_routing(df: DataFrame, key: str, history: int, lookahead: int,
@@ -58,17 +67,17 @@ def chunk_routing(df: DataFrame, key: str, history: int, lookahead: int,
                   max_buckets: int = DEFAULT_MAX_BUCKETS) -> tuple[DataFrame | None, Column | None]:
     """The small bucket-to-chunk table and the bucket expression for `df`.
 
-    Returns (None, None) when `df` has no rows, and (None, lit(0)) when all rows
-    fit in one chunk, so that the series needs no routing at all.
+    Returns (None, None) when `df` has no rows.
     """
     lo, hi, n = _key_stats(df, key)
     if lo is None:
         return None, None
-    if n <= chunk_rows:
-        return None, F.lit(0).cast("bigint")
     width = _bucket_width(int(lo), int(hi), max_buckets)
-    rows_per_chunk = max(chunk_rows, 4 * (history + lookahead + width))
-    bucket = _bucket_expr(key, int(lo), width)
+    # A bucket of unique keys holds at most `width` rows; the outer ones hold their share of all
+    # rows, give or take the error of the approximate range.
+    bucket_rows = max(width, math.ceil(2 * EDGE_SHARE * n) + 1)
+    rows_per_chunk = max(chunk_rows, 4 * (history + lookahead + bucket_rows))
+    bucket = _bucket_expr(key, int(lo), int(hi), width)
 
     counts = df.select(bucket.alias("bucket")).groupBy("bucket").agg(F.count(F.lit(1)).alias("cnt"))
     in_order = Window.orderBy("bucket")
@@ -119,19 +128,13 @@ def over_series(df: DataFrame, key: str, build: Callable[[DataFrame, Window], Da
     """
     routes, bucket = chunk_routing(df, key, history, lookahead, chunk_rows, max_buckets)
     window = Window.partitionBy(CHUNK).orderBy(key)
-    if routes is None and bucket is None:
+    if routes is None:
         empty = df.withColumn(CHUNK, F.lit(0).cast("bigint")).withColumn(HOME, F.lit(True))
         if with_position:
             empty = empty.withColumn(POSITION, F.lit(0).cast("bigint"))
         return build(empty, window).drop(CHUNK, HOME, POSITION)
 
     cols = df.columns
-    if routes is None:
-        # The whole series fits in one chunk of at most `chunk_rows` rows.
-        single = df.withColumn(CHUNK, bucket).withColumn(HOME, F.lit(True))
-        if with_position:
-            single = single.withColumn(POSITION, F.row_number().over(window) - 1)
-        return build(single, window).drop(CHUNK, HOME, POSITION)
     routed = (df.withColumn("_bucket", bucket)
               .join(F.broadcast(routes.withColumnRenamed("bucket", "_bucket")), "_bucket")
               .select(*cols, F.explode("targets").alias("_t"))
@@ -159,12 +162,8 @@ def with_row_position(df: DataFrame, key: str, group: str | None = None,
     if lo is None:
         return df.withColumn(name, F.lit(0).cast("bigint"))
     groups = [group] if group else []
-    if n <= chunk_rows:
-        # At most `chunk_rows` rows: number them within one ordered partition per group.
-        ordered = Window.partitionBy(*groups).orderBy(key, *([tiebreak] if tiebreak else []))
-        return df.withColumn(name, (F.row_number().over(ordered) - 1).cast("bigint"))
     width = _bucket_width(int(lo), int(hi), max_buckets)
-    framed = df.withColumn("_bucket", _bucket_expr(key, int(lo), width))
+    framed = df.withColumn("_bucket", _bucket_expr(key, int(lo), int(hi), width))
     counts = framed.groupBy(*groups, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
     running = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select(*groups, "_bucket",
@@ -186,14 +185,10 @@ def max_of_earlier_rows(df: DataFrame, key: str, value: str, name: str,
     running maximum inside each bucket, partitioned by bucket.
     """
     lo, hi, n = _key_stats(df, key)
-    before = Window.orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
-    if lo is None or n <= chunk_rows:
-        if lo is None:
-            return df.withColumn(name, F.lit(None).cast(df.schema[value].dataType))
-        # Few enough rows for one ordered partition.
-        return df.withColumn(name, F.max(value).over(before))
+    if lo is None:
+        return df.withColumn(name, F.lit(None).cast(df.schema[value].dataType))
     width = _bucket_width(int(lo), int(hi), max_buckets)
-    framed = df.withColumn("_bucket", _bucket_expr(key, int(lo), width))
+    framed = df.withColumn("_bucket", _bucket_expr(key, int(lo), int(hi), width))
     per_bucket = framed.groupBy("_bucket").agg(F.max(value).alias("_bucket_max"))
     earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_bucket.select("_bucket", F.max("_bucket_max").over(earlier).alias("_prefix_max"))

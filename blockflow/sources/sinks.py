@@ -36,10 +36,19 @@ def format_export_value(c: str, dtype: T.DataType) -> F.Column:
         trimmed = F.when(mantissa.contains("."), F.regexp_replace(mantissa, r"\.?0+$", "")).otherwise(mantissa)
         return F.when(finite, F.concat(trimmed, exponent)).otherwise(F.lit(""))
     if isinstance(dtype, T.TimestampType):
-        return F.coalesce(F.date_format(col, "yyyy-MM-dd'T'HH:mm:ss'+00:00'"), F.lit(""))
+        return F.coalesce(_utc_text(col), F.lit(""))
     return F.coalesce(col.cast("string"), F.lit(""))
 
 
+def _utc_text(ts):
+    """A timestamp as ISO 8601 in UTC, whatever the session's time zone."""
+    seconds = F.unix_seconds(ts)
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(seconds / 86_400).cast("int"))
+    part = lambda unit, of: F.pmod(F.floor(seconds / unit), F.lit(of)).cast("int")
+    clock = F.format_string("T%02d:%02d:%02d+00:00", part(3_600, 24), part(60, 60), part(1, 60))
+    return F.when(ts.isNotNull(), F.concat(day.cast("string"), clock))
+
+
 def export_frame(df: DataFrame, columns: list[str], order_by: str | None = None) -> DataFrame:
     """The text table an export writes: fixed column order, blanks for missing values."""
     types = {f.name: f.dataType for f in df.schema.fields}
@@ -53,8 +62,8 @@ def write_stage_csv(df: DataFrame, path: str, columns: list[str], order_by: str
     text = export_frame(df, columns, order_by)
     if order_by:
         text = text.orderBy("_order").drop("_order")
-    text.write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
-    return df.sparkSession.read.option("header", True).option("escape", '"').csv(path)
+    text.write.mode("errorifexists").option("header", True).option("escape", '"').option("emptyValue", "").csv(path)
+    return df.sparkSession.read.option("header", True).option("escape", '"').csv(path).na.fill("")
 
 
 def read_stage_csv(spark, path: str, columns: list[str]) -> DataFrame:
