@@ -51,5 +51,10 @@ def flag_blocked_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.flag_blocked_pages(read_block_pages(spark, data_dir), read_live_pages(spark, data_dir))
 
 
+def scan_saved_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All captured pages with the page number and size that their URL asks for."""
+    return X.saved_pages(read_block_pages(spark, data_dir), read_live_pages(spark, data_dir))
+
+
 def page_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.page_coverage(read_block_pages(spark, data_dir), page_block_links(spark, data_dir))

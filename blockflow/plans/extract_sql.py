@@ -50,3 +50,14 @@ SELECT CAST(l.t AS BIGINT) AS block_number,
 FROM links l JOIN live_pages p ON p.capture_id = l.page_key
 GROUP BY CAST(l.t AS BIGINT)
 """
+
+
+def _saved(table: str, key: str) -> str:
+    value = lambda name: f"nullif(regexp_extract(url, '^[^?#]*[?](?:[^#]*?&)??{name}=([^&#]*)', 1), '')"
+    number = lambda name: f"CASE WHEN regexp_full_match({value(name)}, '[0-9]+') THEN TRY_CAST({value(name)} AS BIGINT) END"
+    return f"""
+SELECT '{table}' AS source, CAST({key} AS BIGINT) AS id, {number('p')} AS page_number, {number('ps')} AS page_size,
+  timezone('UTC', CAST(scraped_at_utc AS TIMESTAMPTZ)) AS captured_at, html FROM {table}"""
+
+
+SCAN_SAVED_PAGES_SQL = f"{_saved('block_pages', 'page_id')} UNION ALL {_saved('live_pages', 'capture_id')}"
