@@ -85,9 +85,7 @@ def stage_table(df: DataFrame, name: str = "stage") -> DataFrame:
     base = _checkpoint_base(spark)
     if not base:
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    path = os.path.join(base, f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(_store(df, base, name))
 
 
 def _checkpoint_base(spark: SparkSession) -> str | None:
@@ -113,13 +111,24 @@ def shared_stage(spark: SparkSession, name: str, reuse_key: tuple, build) -> Dat
     df = build()
     if not base:
         return df
+    _STAGED[key] = _store(df, base, name)
+    return spark.read.parquet(_STAGED[key])
+
+
+def _store(df: DataFrame, base: str, name: str) -> str:
+    """Writes a stage table to a new folder, which is removed when the application's JVM ends."""
     path = os.path.join(base, f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
-    _STAGED[key] = path
-    return spark.read.parquet(path)
+    file_system, folder = _file_system(df.sparkSession, path)
+    file_system.deleteOnExit(folder)
+    return path
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+    file_system, folder = _file_system(spark, path)
+    return file_system.exists(folder)
+
+
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
