@@ -156,26 +156,3 @@ def iso_instant(text: Column | str) -> Column:
     t = F.regexp_replace(_col(text), "Z$", "+00:00")
     t = F.when(t.rlike(r"\d:\d\d(:\d\d(\.\d+)?)?$") & ~t.rlike(r"[+-]\d\d:\d\d$"), F.concat(t, F.lit("+00:00"))).otherwise(t)
     return F.try_to_timestamp(F.nullif(t, F.lit("")))
-
-
-def regexp_first(c: Column, pattern: str) -> Column:
-    """First match of `pattern` in `c`, or the empty string."""
-    return F.regexp_extract(c, pattern, 0)
-
-
-def regexp_last(c: Column, pattern: str) -> Column:
-    """Last match of `pattern` in `c`, or the empty string."""
-    matches = F.regexp_extract_all(c, F.lit("(" + pattern + ")"), 1)
-    return F.coalesce(F.try_element_at(matches, F.lit(-1)), F.lit(""))
-
-
-def datetime_token(c: Column) -> Column:
-    return regexp_first(c, DATETIME_TOKEN_PATTERN)
-
-
-def age_token(c: Column) -> Column:
-    return regexp_first(c, AGE_TOKEN_PATTERN)
-
-
-def unix_token(c: Column) -> Column:
-    return regexp_last(c, UNIX_TOKEN_PATTERN)

@@ -107,6 +107,10 @@ def train_models(spark: SparkSession, data_dir: str, full_grid: bool = False):
 
 
 def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class and probability of every labelled block with all features, by both models.
+
+    The newest block has no label yet; `plans.live.live_score_newest_block` scores it.
+    """
     pipelines, rows, _ = train_models(spark, data_dir)
     scored = [M.score(p, rows, name) for name, p in pipelines.items()]
     return scored[0].unionByName(scored[1])
