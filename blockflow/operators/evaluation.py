@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blockflow.session import stage_table
+
 METRICS = ["accuracy", "precision", "recall", "f1", "roc_auc"]
 # Probability above which the batch classifier predicts class 1 (0.5 itself gives 0).
 BATCH_THRESHOLD = 0.5
 # Probability from which the live service calls "higher" (0.5 itself gives higher).
 LIVE_THRESHOLD = 0.5
-# Score buckets of the first prefix-sum level of the AUC.
-AUC_BUCKETS = 1 << 20
 LOGISTIC = "logistic_regression"
 FOREST = "random_forest"
 REPORTED_SPLITS = ["train", "test"]
@@ -53,25 +53,26 @@ def classification_metrics(scores: DataFrame) -> DataFrame:
     return staged.select("model", "split", "accuracy", "precision", "recall", f1.alias("f1"))
 
 
-def roc_auc(scores: DataFrame, buckets: int = AUC_BUCKETS) -> DataFrame:
+def roc_auc(scores: DataFrame) -> DataFrame:
     """Exact ROC AUC per (model, split); tied scores earn half credit; null without both classes.
 
     AUC = sum over positives of (negatives scored lower + half the negatives tied)
-    / (positives x negatives). Rows are first folded to (group, score) counts. The
-    negatives below a score come from two prefix sums: over score buckets (at most
-    `buckets` per group) and over the distinct scores inside one bucket.
+    / (positives x negatives). Rows are first folded to (group, score) counts,
+    which are stored in score order, cut into parts of about equal length. The negatives
+    below a score come from two prefix sums: over the parts, and over the scores of one part.
     """
     keys = ["model", "split"]
     per_score = (scores.groupBy(*keys, F.col("probability").alias("s"))
                  .agg(F.count_if(F.col("actual") == 1).alias("pos"),
                       F.count_if(F.col("actual") != 1).alias("neg")))
-    bucket = F.least(F.lit(buckets - 1), F.greatest(F.lit(0), F.floor(F.col("s") * buckets))).cast("bigint")
-    per_score = per_score.withColumn("b", bucket)
+    per_score = stage_table(per_score.repartitionByRange(*keys, "s").withColumn("b", F.spark_partition_id()),
+                            "score-counts")
     per_bucket = per_score.groupBy(*keys, "b").agg(F.sum("neg").alias("bneg"))
+    # At most one row per part and group.
     before = Window.partitionBy(*keys).orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = per_bucket.withColumn("neg_before_bucket", F.coalesce(F.sum("bneg").over(before), F.lit(0)))
     inside = Window.partitionBy(*keys, "b").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = (per_score.join(per_bucket.select(*keys, "b", "neg_before_bucket"), [*keys, "b"])
+    ranked = (per_score.join(F.broadcast(per_bucket.select(*keys, "b", "neg_before_bucket")), [*keys, "b"])
               .withColumn("neg_below", F.col("neg_before_bucket")
                           + F.coalesce(F.sum("neg").over(inside), F.lit(0))))
     credit = F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))
@@ -163,11 +164,11 @@ def model_agreement(scores: DataFrame) -> DataFrame:
         F.count_if((F.col("lr") == truth) & (F.col("rf") == truth)).alias("both_right"))
 
 
-def run_results(scores: DataFrame) -> DataFrame:
-    """One nested record: metrics per model and split, and the per-split data summary.
+def run_results(scores: DataFrame, tuning: DataFrame) -> DataFrame:
+    """One nested record: settings searched, metrics per model and split, and the per-split data summary.
 
-    The nested lists are built from the small aggregated tables (models x splits x
-    metrics, and splits), never from scored rows.
+    The nested lists are built from small tables (settings, models x splits x metrics,
+    and splits), never from scored rows. `tuning` has one row per setting of each model.
     """
     metrics = metric_values(scores)
     per_model = (metrics.groupBy("model").agg(
@@ -176,4 +177,7 @@ def run_results(scores: DataFrame) -> DataFrame:
     models = per_model.agg(F.sort_array(F.collect_list(F.struct("model", "metrics"))).alias("models"))
     splits = summary.agg(F.sort_array(F.collect_list(F.struct("split", "rows", "positives", "positive_share")))
                          .alias("data_summary"))
-    return models.select("models", splits.select("data_summary").scalar().alias("data_summary"))
+    searched = tuning.agg(F.sort_array(F.collect_list(F.struct("model", "setting", "params", "mean_auc", "std_auc")))
+                          .alias("tuning"))
+    return models.select(searched.select("tuning").scalar().alias("tuning"), "models",
+                         splits.select("data_summary").scalar().alias("data_summary"))

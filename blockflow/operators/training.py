@@ -10,7 +10,6 @@ over a stratified fold column. Scored rows take the same shape as held scores
 
 from __future__ import annotations
 
-import itertools
 import json
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -45,9 +44,12 @@ FOREST_TREES = [50, 100, 200]
 FOREST_DEPTH = [5, 10, 15, 30]
 FOREST_MIN_LEAF = [1, 2, 4]
 FOREST_FEATURES = ["sqrt", "log2"]
-# A small grid for quick runs.
-QUICK_LOGISTIC_C = [0.1, 1.0]
-QUICK_FOREST = {"trees": [20], "depth": [5], "min_leaf": [1], "features": ["sqrt"]}
+# The forest settings searched by default: two of each kind. Spark grows every level of a forest in
+# a job of its own, so the 360 fits of the whole grid, with trees up to 30 levels deep, take hours.
+FOREST_SEARCH = {"trees": [20, 50], "depth": [5, 10], "min_leaf": [1, 4], "features": ["sqrt", "log2"]}
+FOREST_FULL_SEARCH = {"trees": FOREST_TREES, "depth": FOREST_DEPTH, "min_leaf": FOREST_MIN_LEAF,
+                      "features": FOREST_FEATURES}
+MODELS = ["logistic_regression", "random_forest"]
 
 
 def candidate_features(columns: list[str]) -> list[str]:
@@ -224,15 +226,23 @@ def leakage_columns(features: list[str]) -> list[str]:
     return [c for c in features if c.startswith("target_")]
 
 
-def save_bundle(path: str, models: dict[str, PipelineModel], features: list[str], spark) -> None:
-    """Saves each fitted pipeline and a metadata table with the ordered feature names."""
+def save_bundle(path: str, models: dict[str, PipelineModel], features: list[str], spark,
+                trained_from: str | None = None, tuning: DataFrame | None = None) -> None:
+    """Saves each fitted pipeline and a record of what the models use, predict and were trained from.
+
+    `tuning` (one row per setting searched) is stored beside them when given.
+    """
     bad = leakage_columns(features)
     if bad:
         raise ValueError(f"feature list uses target columns: {bad}")
     for name, model in models.items():
         model.write().save(f"{path}/{name}")
-    meta = spark.createDataFrame([(json.dumps({"features": features, "models": sorted(models)}),)], "meta string")
+    record = {"features": features, "models": sorted(models), "trained_from": trained_from,
+              "target": "1 if the next block uses more gas than this one, else 0"}
+    meta = spark.createDataFrame([(json.dumps(record),)], "meta string")
     meta.coalesce(1).write.mode("errorifexists").json(f"{path}/meta")
+    if tuning is not None:
+        tuning.write.parquet(f"{path}/tuning")
 
 
 def load_bundle(path: str, spark) -> tuple[dict[str, PipelineModel], list[str]]:
@@ -250,35 +260,6 @@ def fit_scoring_pipeline(scaler: PipelineModel, best) -> PipelineModel:
     return PipelineModel(stages=[*scaler.stages, best])
 
 
-def full_grids():
-    return (LOGISTIC_C, LOGISTIC_MAX_ITER,
-            dict(trees=FOREST_TREES, depth=FOREST_DEPTH, min_leaf=FOREST_MIN_LEAF, features=FOREST_FEATURES))
-
-
-def grid_size(forest: dict) -> int:
-    return len(list(itertools.product(*forest.values())))
-
-
-# Settings of the models fitted once (without a search) for live scoring.
-LIVE_LOGISTIC_C = 1.0
-LIVE_FOREST = {"trees": 50, "depth": 8}
-
-
-def fit_direction_models(train: DataFrame) -> dict[str, PipelineModel]:
-    """Logistic regression and random forest fitted once on the training rows, scaler included."""
-    scaler = population_scaler(train)
-    scaled = scaler.transform(train).cache()
-    n = scaled.count()
-    lr = LogisticRegression(featuresCol="scaled", labelCol=LABEL, elasticNetParam=0.0, standardization=False,
-                            regParam=1.0 / (LIVE_LOGISTIC_C * max(n, 1)), maxIter=200)
-    rf = RandomForestClassifier(featuresCol="scaled", labelCol=LABEL, seed=SPLIT_SEED,
-                                numTrees=LIVE_FOREST["trees"], maxDepth=LIVE_FOREST["depth"])
-    models = {"logistic_regression": fit_scoring_pipeline(scaler, lr.fit(scaled)),
-              "random_forest": fit_scoring_pipeline(scaler, rf.fit(scaled))}
-    scaled.unpersist()
-    return models
-
-
 def direction_calls(model: PipelineModel, vectors: DataFrame, name: str, keep: list[str]) -> DataFrame:
     """Per row: `higher` when the class-1 probability is at least 0.5, else `lower`, with confidence."""
     p = vector_to_array("probability")[1]

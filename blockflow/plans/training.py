@@ -1,18 +1,20 @@
 """Model training and scoring jobs over the block history, each a function of (spark, data_dir).
 
-The registered jobs use the small grid (`QUICK_*` in `operators.training`) so a
-run stays short; `train_models` takes any grid, including the full one.
+Each model is searched and fitted once per application and input; every job that
+scores blocks loads the stored pipelines. Logistic regression is searched over its
+whole grid, the forest over `FOREST_SEARCH` unless `full_grid` asks for all of it.
 """
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockflow.operators import evaluation as E
 from blockflow.operators import training as M
 from blockflow.plans.features import engineered
-from blockflow.session import shared_dir, shared_stage
+from blockflow.session import shared_dir, shared_folder, shared_stage
 from blockflow.sources.tables import input_signature, table_path
 
 
@@ -64,62 +66,76 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return scaled.select("block_number", "split", vector_to_array("scaled").alias("scaled_features"))
 
 
-def _tuned(spark: SparkSession, data_dir: str, which: str, full_grid: bool = False):
-    """Cross-validated search for one model on the training split; the small grid unless `full_grid`."""
-    rows, features = prepared(spark, data_dir)
-    train = rows.where(F.col("split") == "train")
-    scaler = M.population_scaler(train)
-    scaled_train = scaler.transform(train)
-    logistic_c, max_iters, forest = M.full_grids() if full_grid else (M.QUICK_LOGISTIC_C, [100], M.QUICK_FOREST)
-    if which == "logistic_regression":
-        estimator, grid = M.logistic_grid(logistic_c, max_iters, train.count())
-    else:
-        estimator, grid = M.forest_grid(forest["trees"], forest["depth"], forest["min_leaf"], forest["features"])
-    model, results = M.grid_search_cv(scaled_train, estimator, grid)
-    return rows, features, scaler, model, results
+def _tuned(spark: SparkSession, data_dir: str, which: str, full_grid: bool = False) -> str:
+    """Folder with one model's tuned scoring pipeline (`model`) and the settings searched (`tuning`)."""
+    rows, _ = prepared(spark, data_dir)
+
+    def search(path: str) -> None:
+        train = rows.where(F.col("split") == "train")
+        scaler = M.population_scaler(train)
+        if which == "logistic_regression":
+            estimator, grid = M.logistic_grid(M.LOGISTIC_C, M.LOGISTIC_MAX_ITER, train.count())
+        else:
+            forest = M.FOREST_FULL_SEARCH if full_grid else M.FOREST_SEARCH
+            estimator, grid = M.forest_grid(forest["trees"], forest["depth"], forest["min_leaf"],
+                                            forest["features"])
+        found, results = M.grid_search_cv(scaler.transform(train), estimator, grid)
+        M.fit_scoring_pipeline(scaler, found.bestModel).write().save(f"{path}/model")
+        results.withColumn("model", F.lit(which)).write.parquet(f"{path}/tuning")
+
+    key = (*input_signature(spark, table_path(data_dir, "raw_blocks")), full_grid)
+    return shared_folder(spark, f"tuned-{which}", key, search)
+
+
+def _search_results(spark: SparkSession, data_dir: str, which: str, full_grid: bool) -> DataFrame:
+    results = spark.read.parquet(f"{_tuned(spark, data_dir, which, full_grid)}/tuning")
+    return results.orderBy(F.col("mean_auc").desc(), "setting")
 
 
-def train_logistic_regression(spark: SparkSession, data_dir: str, full_grid: bool = False) -> DataFrame:
-    """Fold AUCs of every logistic-regression setting searched, best first."""
-    _, _, _, _, results = _tuned(spark, data_dir, "logistic_regression", full_grid)
-    return results.withColumn("model", F.lit("logistic_regression"))
+def train_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold AUCs of all 12 logistic-regression settings, best first."""
+    return _search_results(spark, data_dir, "logistic_regression", False)
 
 
 def train_random_forest(spark: SparkSession, data_dir: str, full_grid: bool = False) -> DataFrame:
-    """Fold AUCs of every random-forest setting searched, best first."""
-    _, _, _, _, results = _tuned(spark, data_dir, "random_forest", full_grid)
-    return results.withColumn("model", F.lit("random_forest"))
+    """Fold AUCs of every random-forest setting searched (16, or all 72 with `full_grid`), best first."""
+    return _search_results(spark, data_dir, "random_forest", full_grid)
 
 
 def grid_search_cv(spark: SparkSession, data_dir: str, full_grid: bool = False) -> DataFrame:
-    return (train_logistic_regression(spark, data_dir, full_grid)
+    """Fold AUCs of every setting searched for both models."""
+    return (train_logistic_regression(spark, data_dir)
             .unionByName(train_random_forest(spark, data_dir, full_grid)))
 
 
 def train_models(spark: SparkSession, data_dir: str, full_grid: bool = False):
     """Both tuned scoring pipelines, the prepared rows and the feature names."""
-    pipelines = {}
-    rows = features = None
-    for name in ("logistic_regression", "random_forest"):
-        rows, features, scaler, model, _ = _tuned(spark, data_dir, name, full_grid)
-        pipelines[name] = M.fit_scoring_pipeline(scaler, model.bestModel)
+    rows, features = prepared(spark, data_dir)
+    pipelines = {name: PipelineModel.load(f"{_tuned(spark, data_dir, name, full_grid)}/model")
+                 for name in M.MODELS}
     return pipelines, rows, features
 
 
 def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class and probability of every labelled block with all features, by both models.
+    """Class and probability of every block with all features, by both models.
 
-    The newest block has no label yet; `plans.live.live_score_newest_block` scores it.
+    Blocks whose successor is unknown, such as the newest, are scored too; their `actual` and `split`
+    are null.
     """
-    pipelines, rows, _ = train_models(spark, data_dir)
-    scored = [M.score(p, rows, name) for name, p in pipelines.items()]
+    pipelines, rows, features = train_models(spark, data_dir)
+    complete = M.feature_vectors(engineered(spark, data_dir), features, ["block_number"])
+    blocks = complete.join(rows.select("block_number", M.LABEL, "split"), "block_number", "left")
+    scored = [M.score(p, blocks, name) for name, p in pipelines.items()]
     return scored[0].unionByName(scored[1])
 
 
-def train_direction_classifiers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Tunes both models, saves the bundle and returns every metric on every split."""
-    pipelines, rows, features = train_models(spark, data_dir)
-    M.save_bundle(output or shared_dir(spark, "model-bundle"), pipelines, features, spark)
+def train_direction_classifiers(spark: SparkSession, data_dir: str, output: str | None = None,
+                                full_grid: bool = False) -> DataFrame:
+    """Tunes both models, saves the bundle to `output` and returns every metric on every split."""
+    pipelines, rows, features = train_models(spark, data_dir, full_grid)
+    M.save_bundle(output or shared_dir(spark, "model-bundle"), pipelines, features, spark,
+                  trained_from=table_path(data_dir, "raw_blocks"),
+                  tuning=grid_search_cv(spark, data_dir, full_grid))
     scored = [M.score(p, rows, name) for name, p in pipelines.items()]
     return E.metric_values(scored[0].unionByName(scored[1]))
 
@@ -128,7 +144,7 @@ def model_bundle_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saves and reloads the bundle; reloaded models must give the same probabilities."""
     pipelines, rows, features = train_models(spark, data_dir)
     path = shared_dir(spark, "model-bundle")
-    M.save_bundle(path, pipelines, features, spark)
+    M.save_bundle(path, pipelines, features, spark, trained_from=table_path(data_dir, "raw_blocks"))
     loaded, loaded_features = M.load_bundle(path, spark)
     out = []
     for name in pipelines:
@@ -150,7 +166,9 @@ def missing_feature_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.missing_feature_audit(engineered(spark, data_dir), features)
 
 
-def direction_models(spark: SparkSession, data_dir: str):
-    """Both models fitted once on the training split of the stored history, and their features."""
-    rows, features = prepared(spark, data_dir)
-    return M.fit_direction_models(rows.where(F.col("split") == "train")), features
+def direction_models(spark: SparkSession, data_dir: str, bundle: str | None = None):
+    """Both models and their features: those saved in `bundle`, else those tuned on the stored history."""
+    if bundle:
+        return M.load_bundle(bundle, spark)
+    pipelines, _, features = train_models(spark, data_dir)
+    return pipelines, features

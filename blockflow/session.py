@@ -47,12 +47,9 @@ def build_session(master: str | None = None, app_name: str = "blockflow",
 def shared_dir(spark: SparkSession, name: str) -> str:
     """A fresh sub-folder for a written table, in storage every executor can reach.
 
-    It lies under the cluster's checkpoint folder (`spark.checkpoint.dir`) or,
-    when none is set, under the session's table folder (`spark.sql.warehouse.dir`).
+    It lies under the cluster's checkpoint folder (`spark.checkpoint.dir`).
     """
-    base = (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-            or spark.conf.get("spark.sql.warehouse.dir"))
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex}")
+    return os.path.join(_required_base(spark), f"{name}-{uuid.uuid4().hex}")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
@@ -82,10 +79,14 @@ def stage_table(df: DataFrame, name: str = "stage") -> DataFrame:
     checkpoint folder the job stops: there is no place that all executors share.
     """
     spark = df.sparkSession
+    return spark.read.parquet(_store(df, _required_base(spark), name))
+
+
+def _required_base(spark: SparkSession) -> str:
     base = _checkpoint_base(spark)
     if not base:
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    return spark.read.parquet(_store(df, base, name))
+    return base
 
 
 def _checkpoint_base(spark: SparkSession) -> str | None:
@@ -115,15 +116,34 @@ def shared_stage(spark: SparkSession, name: str, reuse_key: tuple, build) -> Dat
     return spark.read.parquet(_STAGED[key])
 
 
+def shared_folder(spark: SparkSession, name: str, reuse_key: tuple, fill) -> str:
+    """A folder shared by the jobs of one application, such as a fitted model's.
+
+    `fill(path)` writes it, once per `reuse_key`; it is removed when the application's JVM ends.
+    """
+    base = _required_base(spark)
+    key = (spark.sparkContext.applicationId, base, name, reuse_key)
+    if key not in _STAGED or not _exists(spark, _STAGED[key]):
+        path = os.path.join(base, f"{name}-{uuid.uuid4().hex}")
+        fill(path)
+        _remove_at_exit(spark, path)
+        _STAGED[key] = path
+    return _STAGED[key]
+
+
 def _store(df: DataFrame, base: str, name: str) -> str:
     """Writes a stage table to a new folder, which is removed when the application's JVM ends."""
     path = os.path.join(base, f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
-    file_system, folder = _file_system(df.sparkSession, path)
-    file_system.deleteOnExit(folder)
+    _remove_at_exit(df.sparkSession, path)
     return path
 
 
+def _remove_at_exit(spark: SparkSession, path: str) -> None:
+    file_system, folder = _file_system(spark, path)
+    file_system.deleteOnExit(folder)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     file_system, folder = _file_system(spark, path)
     return file_system.exists(folder)

@@ -18,6 +18,8 @@ from blockflow.plans.cleaning import cleaned_blocks
 from blockflow.schemas import CLEANED_COLUMNS, RAW_COLUMNS
 from blockflow.sources.sinks import export_frame
 
+from .compare import canonical
+
 
 def test_roc_auc_gives_ties_half_credit(spark):
     # Made-up scores: the worked example of the exact area under the curve.
@@ -34,6 +36,26 @@ def test_roc_auc_is_null_without_both_classes(spark):
     assert E.roc_auc(scores).collect()[0]["auc"] is None
 
 
+def test_roc_auc_of_overconfident_scores_against_brute_force(spark):
+    # Made-up scores, nearly all of them close to 0 or 1, some tied.
+    import random
+    rng = random.Random(5)
+    rows = []
+    for i in range(300):
+        actual = rng.randint(0, 1)
+        near = round(rng.random() * 1e-9, 11)
+        rows.append(("m", "test", i, actual, 1 - near if rng.random() < 0.3 + 0.4 * actual else near))
+    pairs = [(p[4], n[4]) for p in rows if p[3] for n in rows if not n[3]]
+    expected = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p, n in pairs) / len(pairs)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # several parts for few scores
+    try:
+        scores = spark.createDataFrame(
+            rows, "model string, split string, block_number bigint, actual int, probability double")
+        assert E.roc_auc(scores).collect()[0]["auc"] == pytest.approx(expected, abs=1e-12)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
 def _raw(spark, rows):
     full = [{c: r.get(c, "") for c in RAW_COLUMNS} for r in rows]
     return spark.createDataFrame([tuple(r[c] for c in RAW_COLUMNS) for r in full],
@@ -160,13 +182,18 @@ def test_models_learn_a_planted_signal(spark):
     data = []
     for i in range(400):
         x = rng.uniform(-1, 1)
-        data.append((i, int(x > 0), Vectors.dense([x, rng.uniform(-1, 1)]), "train"))
+        data.append((i, int(x > 0), Vectors.dense([x, rng.uniform(-1, 1)]), "train", i % M.FOLDS))
     schema = T.StructType([T.StructField("block_number", T.LongType()), T.StructField("label", T.IntegerType()),
-                           T.StructField("features", VectorUDT()), T.StructField("split", T.StringType())])
+                           T.StructField("features", VectorUDT()), T.StructField("split", T.StringType()),
+                           T.StructField("fold", T.IntegerType())])
     train = spark.createDataFrame(data, schema)
-    models = M.fit_direction_models(train)
-    for name, model in models.items():
-        scored = M.score(model, train, name)
+    scaler = M.population_scaler(train)
+    searches = {"logistic_regression": M.logistic_grid([0.1, 1.0], [100], len(data)),
+                "random_forest": M.forest_grid([10], [3, 5], [1], ["sqrt"])}
+    for name, (estimator, grid) in searches.items():
+        found, tuning = M.grid_search_cv(scaler.transform(train), estimator, grid)
+        assert tuning.count() == 2
+        scored = M.score(M.fit_scoring_pipeline(scaler, found.bestModel), train, name)
         auc = E.roc_auc(scored.select("model", "split", "block_number", "actual", "probability")).collect()[0]["auc"]
         assert auc > 0.95, (name, auc)
 
@@ -303,10 +330,44 @@ def test_stratified_split_of_the_labelled_history(spark, small_dir):
         assert got.count("train") == m - test - validation
 
 
-def test_reloaded_bundle_scores_like_the_saved_models(spark, small_dir):
+def test_batch_scores_cover_every_complete_block(spark, data_root):
+    from blockflow.plans import training
+    from blockflow.plans.features import engineered
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    scores = training.batch_score(spark, data_dir)
+    audit = training.missing_feature_audit(spark, data_dir).where("scorable")
+    assert scores.count() == 2 * audit.count()
+    newest = engineered(spark, data_dir).agg({"block_number": "max"}).collect()[0][0]
+    if audit.where(f"block_number = {newest}").count():
+        assert [r["actual"] for r in scores.where(f"block_number = {newest}").collect()] == [None, None]
+
+
+def test_run_record_holds_every_setting_searched(spark, data_root):
+    from blockflow.plans import evaluation
+
+    record = evaluation.write_run_results(spark, os.path.join(data_root, "sf0.01")).collect()[0]
+    searched = [t["model"] for t in record["tuning"]]
+    assert searched.count("logistic_regression") == 12 and searched.count("random_forest") == 16
+    assert {m["model"] for m in record["models"]} == {"logistic_regression", "random_forest"}
+    assert record["data_summary"]
+
+
+def test_live_scores_come_from_a_saved_bundle(spark, data_root, tmp_path):
+    from blockflow.plans import live, training
+
+    data_dir, bundle = os.path.join(data_root, "sf0.01"), str(tmp_path / "bundle")
+    training.train_direction_classifiers(spark, data_dir, output=bundle).collect()
+    saved = live.live_score_newest_block(spark, data_dir, bundle=bundle).collect()
+    assert {r["model"] for r in saved} == {"logistic_regression", "random_forest"}
+    assert canonical(saved) == canonical(live.live_score_newest_block(spark, data_dir).collect())
+
+
+def test_reloaded_bundle_scores_like_the_saved_models(spark, data_root):
     from blockflow.plans import training
 
-    result = {r["model"]: r for r in training.model_bundle_roundtrip(spark, small_dir).collect()}
+    data_dir = os.path.join(data_root, "sf0.01")
+    result = {r["model"]: r for r in training.model_bundle_roundtrip(spark, data_dir).collect()}
     assert set(result) == {"logistic_regression", "random_forest"}
     for row in result.values():
         assert row["rows"] > 0 and row["changed"] == 0 and row["same_features"]
