@@ -12,6 +12,7 @@ and the same for every language.
 from __future__ import annotations
 
 import functools
+from array import array
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -158,35 +159,33 @@ _FOLDED[ord("A"):ord("Z") + 1] = np.arange(ord("a"), ord("z") + 1)
 def _suffix_automaton(text: np.ndarray, symbols: int) -> np.ndarray:
     """Transitions of the suffix automaton of `text`: for each state and symbol the row offset of the
     next state, or -1. Every substring of the text leads from state 0 somewhere, nothing from the last."""
-    steps: list[dict[int, int]] = [{}]
-    link, length, last = [-1], [0], 0
+    # One flat table, in which states are named by their row offsets and a text of n symbols has at
+    # most 2n of them. Two more columns hold a state's suffix link and the length of its longest string.
+    width, link, length = symbols + 2, symbols, symbols + 1
+    steps = array("i", [-1]) * (2 * (len(text) + 1) * width)
+    steps[length] = 0
+    last, end = 0, width
     for symbol in text.tolist():
-        new = len(steps)
-        steps.append({})
-        length.append(length[last] + 1)
-        link.append(0)
+        new, end = end, end + width
+        steps[new + length], steps[new + link] = steps[last + length] + 1, 0
         at = last
-        while at != -1 and symbol not in steps[at]:
-            steps[at][symbol] = new
-            at = link[at]
+        while at != -1 and steps[at + symbol] < 0:
+            steps[at + symbol] = new
+            at = steps[at + link]
         if at != -1:
-            target = steps[at][symbol]
-            if length[at] + 1 != length[target]:
-                copy = len(steps)
-                steps.append(dict(steps[target]))
-                length.append(length[at] + 1)
-                link.append(link[target])
-                while at != -1 and steps[at].get(symbol) == target:
-                    steps[at][symbol] = copy
-                    at = link[at]
-                link[target] = copy
+            target = steps[at + symbol]
+            if steps[at + length] + 1 != steps[target + length]:
+                copy, end = end, end + width
+                steps[copy:copy + width] = steps[target:target + width]
+                steps[copy + length] = steps[at + length] + 1
+                steps[target + link] = copy
+                while at != -1 and steps[at + symbol] == target:
+                    steps[at + symbol] = copy
+                    at = steps[at + link]
                 target = copy
-            link[new] = target
+            steps[new + link] = target
         last = new
-    table = np.full((len(steps) + 1, symbols), -1, dtype=np.int32)
-    for state, following in enumerate(steps):
-        table[state, list(following.keys())] = [s * symbols for s in following.values()]
-    return table
+    return np.frombuffer(steps, dtype=np.int32)[:end + width].reshape(-1, width).copy()
 
 
 @functools.lru_cache(maxsize=1)
