@@ -115,7 +115,8 @@ def _scan(bitmap: np.ndarray | None, short_lengths: tuple[int, ...]):
                      for _, data, offsets in text_arrays.slices(texts)]
             yield pa.concat_arrays(parts) if parts else pa.array([], _SCAN)
 
-    return scan
+    # Else Spark would run the function once more to filter on its result.
+    return scan.asNondeterministic()
 
 
 def _scan_slice(data: np.ndarray, offsets: np.ndarray, bitmap: np.ndarray | None,

@@ -200,7 +200,8 @@ def _shingles(wanted: np.ndarray):
                     rows[place] = values[bounds[i]:bounds[i + 1]].view(np.int64)
             yield pa.array(rows, pa.list_(pa.int64()))
 
-    return shingles
+    # Else Spark would run the function once more to filter on its result.
+    return shingles.asNondeterministic()
 
 
 def _shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
