@@ -6,7 +6,7 @@ forms are produced by exploding an array of structs over the one-row result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blockflow.functions import text as T
@@ -99,9 +99,8 @@ def _grid(spark_df: DataFrame, columns: list[str], probs: list[float]) -> DataFr
 
 def quantile_table(cleaned: DataFrame, columns: list[str], probs: list[float]) -> DataFrame:
     """Exact quantiles per (column_name, p); null value for a column without values."""
-    long = unpivot_columns(cleaned, columns)
-    q = exact_quantiles(long, probs).select("column_name", "p", "value")
-    return _grid(cleaned, columns, probs).join(q, ["column_name", "p"], "left")
+    rows = [(c, p, value) for (c, p), value in exact_quantiles(cleaned, columns, probs).items()]
+    return cleaned.sparkSession.createDataFrame(rows, "column_name string, p double, value double")
 
 
 def exact_quartiles(cleaned: DataFrame) -> DataFrame:
@@ -110,28 +109,18 @@ def exact_quartiles(cleaned: DataFrame) -> DataFrame:
 
 def iqr_outliers(cleaned: DataFrame) -> DataFrame:
     """Tukey fences and the values strictly outside them, per profiled metric."""
-    long = unpivot_columns(cleaned, PROFILED_METRICS).where(F.col("value").isNotNull())
-    q = exact_quantiles(long, [0.25, 0.75])
-    fences = (q.groupBy("column_name")
-              .agg(F.max(F.when(F.col("p") == 0.25, F.col("value"))).alias("q1"),
-                   F.max(F.when(F.col("p") == 0.75, F.col("value"))).alias("q3"),
-                   F.max("n").alias("n")))
-    iqr = F.col("q3") - F.col("q1")
-    enough = F.col("n") >= MIN_VALUES_FOR_FENCES
-    fences = fences.select(
-        "column_name", "q1", "q3",
-        F.when(enough, F.col("q1") - IQR_MULTIPLIER * iqr).alias("lower"),
-        F.when(enough, F.col("q3") + IQR_MULTIPLIER * iqr).alias("upper"),
-    )
-    # Fences are one row per metric, so they are broadcast to the value scan.
-    outside = (long.join(F.broadcast(fences), "column_name")
-               .groupBy("column_name")
-               .agg(F.count_if((F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper")))
-                    .alias("outliers")))
-    names = _grid(cleaned, PROFILED_METRICS, [0.0]).select("column_name")
-    return (names.join(fences, "column_name", "left").join(outside, "column_name", "left")
-            .select("column_name", "q1", "q3", "lower", "upper",
-                    F.coalesce("outliers", F.lit(0)).cast("bigint").alias("outliers")))
+    quartiles = exact_quantiles(cleaned, PROFILED_METRICS, [0.25, 0.75])
+
+    def report(c: str) -> Column:
+        q1, q3 = (F.lit(quartiles[c, p]).cast("double") for p in (0.25, 0.75))
+        enough = F.count(c) >= MIN_VALUES_FOR_FENCES
+        lower, upper = q1 - IQR_MULTIPLIER * (q3 - q1), q3 + IQR_MULTIPLIER * (q3 - q1)
+        outside = F.count_if((F.col(c).cast("double") < lower) | (F.col(c).cast("double") > upper))
+        return F.struct(F.lit(c).alias("column_name"), q1.alias("q1"), q3.alias("q3"),
+                        F.when(enough, lower).alias("lower"), F.when(enough, upper).alias("upper"),
+                        F.when(enough, outside).otherwise(F.lit(0)).cast("bigint").alias("outliers"))
+
+    return cleaned.agg(F.array(*[report(c) for c in PROFILED_METRICS]).alias("reports")).select(F.inline("reports"))
 
 
 def missingness_before_after(raw: DataFrame, cleaned: DataFrame) -> DataFrame:

@@ -2,94 +2,96 @@
 
 Exact linear-interpolation quantiles need the values at zero-based ranks
 floor((n-1)p) and ceil((n-1)p). Spark's `percentile` keeps every distinct value
-of a group in one buffer, which does not hold for a full history. Instead:
-
-1. One aggregate per group gives n, min, max and `percentile_approx` values at
-   p - d and p + d. Their rank error is at most n / accuracy, so with d = 3 /
-   accuracy the two values bracket the wanted ranks whenever n >= accuracy;
-   smaller groups use [min, max] as the bracket.
-2. A second aggregate counts, per target, the values below, at and above the
-   bracket ends. A wanted rank falls on an end value, or strictly inside.
-3. Only values strictly inside a bracket are ranked, by a window per target.
-   There are at most about 8n / accuracy of them (or n when n < accuracy), so
-   each window partition is small whatever the skew: a hot value that holds a
+of a group in one buffer, which does not hold for a full history. Instead the
+table is read up to three times, for all columns at once:
+
+1. One aggregate gives n, min, max and `percentile_approx` values at p - d and
+   p + d. Their rank error is at most n / accuracy, so with d = 3 / accuracy the
+   two values bracket the wanted ranks whenever n >= accuracy; columns with fewer
+   values use [min, max] as the bracket.
+2. A second aggregate counts the values up to the bracket's low end and below its
+   high end. A wanted rank falls on an end value, or strictly inside.
+3. Only values strictly inside a bracket are shuffled and ranked, by a window per
+   quantile. There are at most about 8n / accuracy of them (or n when n < accuracy),
+   so each window partition is small whatever the skew: a hot value that holds a
    third of all rows becomes a bracket end and is counted, never ranked.
+
+The driver gets one row of each aggregate and two values per quantile.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 20_000
 
 
-def exact_quantiles(long_df: DataFrame, probs: list[float], group: str = "column_name",
-                    value: str = "value", accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
-    """Per group and p: the linear-interpolation quantile at index (n-1)p of non-null values.
+def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
+                    accuracy: int = DEFAULT_ACCURACY) -> dict[tuple[str, float], float | None]:
+    """For each column and p the linear-interpolation quantile at index (n-1)p of its non-null values.
 
-    Returns (group, p, value, n). Groups without values are absent; callers add
-    them back with a null value when they must appear.
+    Quantiles of columns without values are None.
     """
-    vals = long_df.select(group, F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
+    values = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
     margin = 3.0 / accuracy
-    lows = [max(0.0, p - margin) for p in probs]
-    highs = [min(1.0, p + margin) for p in probs]
-    summary = vals.groupBy(group).agg(
-        F.count("v").alias("n"), F.min("v").alias("vmin"), F.max("v").alias("vmax"),
-        F.percentile_approx("v", lows + highs, accuracy).alias("approx"),
-    )
-    k = len(probs)
-    targets = summary.select(
-        group, "n", F.explode(F.arrays_zip(
-            F.array(*[F.lit(p) for p in probs]).alias("p"),
-            F.array(*[F.col("approx")[i] for i in range(k)]).alias("alo"),
-            F.array(*[F.col("approx")[k + i] for i in range(k)]).alias("ahi"),
-        )).alias("t"), "vmin", "vmax",
-    ).select(
-        group, "n", F.col("t.p").alias("p"),
-        F.when(F.col("n") >= accuracy, F.col("t.alo")).otherwise(F.col("vmin")).alias("lo"),
-        F.when(F.col("n") >= accuracy, F.col("t.ahi")).otherwise(F.col("vmax")).alias("hi"),
-    ).withColumn("idx", (F.col("n") - 1) * F.col("p"))
-    targets = targets.withColumns({
-        "k0": F.floor("idx").cast("bigint"),
-        "k1": F.ceil("idx").cast("bigint"),
-        "w": F.col("idx") - F.floor("idx"),
-    })
-
-    # Targets are few (groups x probabilities), so they are broadcast to the scan.
-    joined = vals.join(F.broadcast(targets.select(group, "p", "lo", "hi")), group)
-    counts = joined.groupBy(group, "p").agg(
-        F.count_if(F.col("v") < F.col("lo")).alias("lt_lo"),
-        F.count_if(F.col("v") <= F.col("lo")).alias("le_lo"),
-        F.count_if(F.col("v") < F.col("hi")).alias("lt_hi"),
-        F.count_if(F.col("v") <= F.col("hi")).alias("le_hi"),
-    )
-    plan = targets.join(counts, [group, "p"])
-
-    inside = (joined.where((F.col("v") > F.col("lo")) & (F.col("v") < F.col("hi")))
-              .select(group, "p", "v"))
-    ranked = inside.withColumn(
-        "r", F.row_number().over(Window.partitionBy(group, "p").orderBy("v")) - 1)
-    needed = plan.select(group, "p", "le_lo", "k0", "k1")
-    picks = (ranked.join(F.broadcast(needed), [group, "p"])
-             .where((F.col("r") == F.col("k0") - F.col("le_lo")) | (F.col("r") == F.col("k1") - F.col("le_lo")))
-             .groupBy(group, "p")
-             .agg(F.min_by("v", "r").alias("in0"), F.max_by("v", "r").alias("in1"),
-                  F.min("r").alias("r0"), F.max("r").alias("r1")))
-
-    def at_rank(k: str, inside_value) -> F.Column:
-        return (F.when((F.col(k) >= F.col("lt_lo")) & (F.col(k) < F.col("le_lo")), F.col("lo"))
-                .when((F.col(k) >= F.col("lt_hi")) & (F.col(k) < F.col("le_hi")), F.col("hi"))
-                .when((F.col(k) >= F.col("le_lo")) & (F.col(k) < F.col("lt_hi")), inside_value))
-
-    out = plan.join(picks, [group, "p"], "left")
-    in_k0 = F.when(F.col("r0") == F.col("k0") - F.col("le_lo"), F.col("in0")).otherwise(F.col("in1"))
-    in_k1 = F.when(F.col("r1") == F.col("k1") - F.col("le_lo"), F.col("in1")).otherwise(F.col("in0"))
-    v0 = at_rank("k0", in_k0)
-    v1 = at_rank("k1", in_k1)
-    result = F.when(F.col("w") == 0, v0).otherwise(v0 * (1 - F.col("w")) + v1 * F.col("w"))
-    return out.select(group, "p", result.alias("value"), "n")
+    near = [max(0.0, p - margin) for p in probs] + [min(1.0, p + margin) for p in probs]
+    summary = values.agg(*[
+        F.struct(F.count(c).alias("n"), F.min(c).alias("low"), F.max(c).alias("high"),
+                 F.percentile_approx(c, near, accuracy).alias("near")).alias(c) for c in columns]).first()
+
+    found: dict[tuple[str, float], float | None] = {(c, p): None for c in columns for p in probs}
+    brackets = {}
+    for c in columns:
+        for i, p in enumerate(probs):
+            if summary[c]["n"] >= accuracy:
+                brackets[c, p] = summary[c]["near"][i], summary[c]["near"][len(probs) + i]
+            elif summary[c]["n"]:
+                brackets[c, p] = summary[c]["low"], summary[c]["high"]
+    if not brackets:
+        return found
+
+    counts = values.agg(*[
+        F.struct(F.count_if(F.col(c) <= low).alias("to_low"), F.count_if(F.col(c) < high).alias("below_high"))
+        for (c, _), (low, high) in brackets.items()]).first()
+    at_rank: dict[tuple[str, float, int], float] = {}
+    inside: dict[tuple[str, float], dict[int, int]] = {}  # of each quantile: place in the bracket -> rank
+    for ((c, p), (low, high)), count in zip(brackets.items(), counts):
+        for rank in _ranks(summary[c]["n"], p):
+            if rank < count["to_low"]:
+                at_rank[c, p, rank] = low
+            elif rank >= count["below_high"]:
+                at_rank[c, p, rank] = high
+            else:
+                inside.setdefault((c, p), {})[rank - count["to_low"] + 1] = rank
+    if inside:
+        at_rank |= _ranked_inside(values, {key: brackets[key] for key in inside}, inside)
+
+    for c, p in brackets:
+        first, second = _ranks(summary[c]["n"], p)
+        weight = (summary[c]["n"] - 1) * p - first
+        low, high = at_rank[c, p, first], at_rank[c, p, second]
+        found[c, p] = low if weight == 0 else low * (1 - weight) + high * weight
+    return found
+
+
+def _ranks(n: int, p: float) -> tuple[int, int]:
+    return math.floor((n - 1) * p), math.ceil((n - 1) * p)
+
+
+def _ranked_inside(values: DataFrame, brackets: dict, places: dict) -> dict[tuple[str, float, int], float]:
+    """The values at the wanted places among those strictly inside each bracket."""
+    keys = list(brackets)
+    entries = F.array(*[
+        F.when((F.col(c) > low) & (F.col(c) < high), F.struct(F.lit(i).alias("quantile"), F.col(c).alias("value")))
+        for i, ((c, _), (low, high)) in enumerate(brackets.items())])
+    ranked = values.select(F.inline(F.array_compact(entries))).withColumn(
+        "place", F.row_number().over(Window.partitionBy("quantile").orderBy("value")))
+    wanted = F.array(*[F.array(*[F.lit(place) for place in places[key]]) for key in keys])
+    rows = ranked.where(F.array_contains(F.get(wanted, F.col("quantile")), F.col("place"))).collect()
+    return {(*keys[r["quantile"]], places[keys[r["quantile"]]][r["place"]]): r["value"] for r in rows}
 
 
 def unpivot_columns(df: DataFrame, columns: list[str], group: str = "column_name",

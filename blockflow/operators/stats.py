@@ -46,18 +46,12 @@ def _finite(c: str) -> Column:
 
 def describe_metrics(engineered: DataFrame, columns: list[str] = DESCRIBED_METRICS) -> DataFrame:
     """Count, mean, median (interpolated), minimum and maximum of finite values per column."""
-    long = (engineered.select(*[_finite(c).alias(c) for c in columns])
-            .transform(lambda df: unpivot_columns(df, columns)))
-    basic = long.groupBy("column_name").agg(
-        F.count("value").alias("n"), F.avg("value").alias("mean"),
-        F.min("value").alias("min"), F.max("value").alias("max"))
-    median = exact_quantiles(long, [0.5]).select("column_name", F.col("value").alias("median"))
-    names = engineered.sparkSession.range(1).select(
-        F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name"))
-    return (names.join(basic, "column_name", "left").join(median, "column_name", "left")
-            .select("column_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
-                    F.when(F.col("n") > 0, F.col("mean")).alias("mean"),
-                    "median", "min", "max"))
+    finite = engineered.select(*[_finite(c).alias(c) for c in columns])
+    medians = exact_quantiles(finite, columns, [0.5])
+    reports = [F.struct(F.lit(c).alias("column_name"), F.count(c).alias("n"), F.avg(c).alias("mean"),
+                        F.lit(medians[c, 0.5]).cast("double").alias("median"),
+                        F.min(c).alias("min"), F.max(c).alias("max")) for c in columns]
+    return finite.agg(F.array(*reports).alias("reports")).select(F.inline("reports"))
 
 
 def histogram(cleaned: DataFrame, columns: list[str] = HISTOGRAM_METRICS, bins: int = HISTOGRAM_BINS) -> DataFrame:
@@ -202,9 +196,9 @@ def flag_counts(engineered: DataFrame) -> DataFrame:
         F.count_if(F.col("congestion_flag_high") == 1).alias("high_congestion_blocks"),
         F.count_if(F.col("base_fee_spike_flag") == 1).alias("base_fee_spikes"),
     )
-    median = exact_quantiles(unpivot_columns(engineered, ["congestion_ratio"]), [0.5])
+    median = exact_quantiles(engineered, ["congestion_ratio"], [0.5])["congestion_ratio", 0.5]
     return counts.select("blocks", "high_congestion_blocks", "base_fee_spikes",
-                         median.select("value").scalar().alias("median_congestion"))
+                         F.lit(median).cast("double").alias("median_congestion"))
 
 
 def builder_activity(engineered: DataFrame) -> DataFrame:
