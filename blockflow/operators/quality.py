@@ -167,13 +167,15 @@ def crawl_overlap_report(raw: DataFrame) -> DataFrame:
     parsed = parse_fields(raw, original=True)
     pair = F.struct(F.coalesce("source_page", F.lit(999999)).alias("page"),
                     F.coalesce("source_row", F.lit(999999)).alias("row"))
+    # Row texts run to kilobytes; their hash is all that is shuffled.
+    row_hash = F.unhex(F.sha2(F.to_json("_original"), 256))
     copies = (parsed.where(F.col("block_number").isNotNull())
               .groupBy("block_number")
               .agg(F.count(F.lit(1)).alias("copies"),
                    F.count_distinct(F.struct(F.col("_original.source_page"), F.col("_original.scraped_at_utc")))
                    .alias("distinct_pages"),
                    F.min(pair).alias("first"),
-                   F.count_distinct(F.col("_original")).alias("distinct_rows")))
+                   F.count_distinct(row_hash).alias("distinct_rows")))
     return copies.where(F.col("copies") > 1).select(
         "block_number", "copies", "distinct_pages",
         F.col("first.page").cast("bigint").alias("first_page"),
