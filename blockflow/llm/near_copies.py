@@ -6,6 +6,10 @@ that agree on many leading hashes stand together there, however many others agre
 sorting looks as deep into the hashes as each region needs. Each node is compared with its next
 neighbours in every order. Pairs whose signatures agree often enough are confirmed on their full sets,
 and confirmed links are joined into components.
+
+Where more nodes share a leading hash than are compared, as in a large family of texts made from one
+template, near copies can stand too far apart. Such nodes are joined once more, on their rarest
+shingles: two sets that are similar enough share one of these.
 """
 
 from __future__ import annotations
@@ -26,6 +30,7 @@ SHINGLE_WORDS = 5
 LEAST_PERCENT = 85
 ORDERS, DEPTH = 8, 8
 NEIGHBOURS = 32
+RARITY_BITS = 20
 # Pairs at the least similarity agree on fewer hashes than this less than once in ten thousand.
 LEAST_AGREEMENT = 0.85 - 4 * (0.85 * 0.15 / (ORDERS * DEPTH)) ** 0.5
 ROW = ("doc_id", "text_hash")
@@ -55,9 +60,15 @@ def find_near_copies(documents: DataFrame, least_percent: int = LEAST_PERCENT) -
         signed.where("n_shingles > 0").groupBy("node")
         .agg(F.min(F.struct(*ROW)).alias("row"), F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"),
              F.any_value("n_shingles").alias("n_shingles"), F.any_value("hashes").alias("hashes")), "shingle-sets")
-    candidates = stage_table(_neighbours(nodes, least_percent), "candidate-pairs")
-    links = stage_table(_confirmed(candidates, nodes, documents, least_percent), "links")
+    compared = stage_table(_neighbours(nodes, least_percent), "candidate-pairs")
+    candidates, crowded = compared.where("b IS NOT NULL"), compared.where("b IS NULL").select(F.col("a").alias("node"))
+    sets = _full_sets(compared, nodes, documents)
+    links = stage_table(_confirmed(candidates, sets, least_percent), "links")
     labels = connected_components(links)
+    far = stage_table(_confirmed(_sharing_rare_shingles(sets.join(crowded, "node"), labels, least_percent), sets,
+                                 least_percent), "far-links")
+    if not far.isEmpty():
+        labels = connected_components(links.union(far))
 
     members = nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = members.groupBy("component").agg(F.min("doc_id").alias("component_id"),
@@ -105,7 +116,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _neighbours(nodes: DataFrame, least_percent: int) -> DataFrame:
-    """Pairs (a, b) of nodes near each other in some order whose signatures agree often enough."""
+    """Pairs (a, b) of nodes near each other in some order whose signatures agree often enough.
+
+    A row without b names a node that was not compared with all that share its first hash in some order.
+    """
     orders = F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1)))
     # Two bytes a hash to sort by; one of them is enough to compare.
     leading = F.substring("hashes", F.col("order") * (2 * DEPTH) + 1, F.lit(2 * DEPTH))
@@ -116,16 +130,39 @@ def _neighbours(nodes: DataFrame, least_percent: int) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept: pa.Table | None = None
+        border = None
         for batch in batches:
+            if not len(batch):
+                continue
             rows = pa.Table.from_batches([batch])
             before = 0 if kept is None else len(kept)
             rows = rows if kept is None else pa.concat_tables([kept, rows])
             yield from _compared(rows, before, least_percent)
-            kept = rows.slice(max(len(rows) - NEIGHBOURS, 0))
+            run = _first_hashes(rows)
+            border = run[0] if border is None else border
+            # Nodes too far apart, and those whose run may have begun in the partition before.
+            second = np.arange(max(before, NEIGHBOURS + 1), len(rows))
+            second = second[run[second] == run[second - NEIGHBOURS - 1]]
+            yield _alone(rows, np.union1d(np.union1d(second, second - NEIGHBOURS - 1), np.flatnonzero(run == border)))
+            kept = rows.slice(max(len(rows) - NEIGHBOURS - 1, 0))
+        if kept is not None:  # the last run may go on in the next partition
+            run = _first_hashes(kept)
+            yield _alone(kept, np.flatnonzero(run == run[-1]))
 
     return ordered.mapInArrow(compare, "a binary, b binary").distinct()
 
 
+def _first_hashes(rows: pa.Table) -> np.ndarray:
+    """Order and first hash of each row as one number."""
+    leading = np.frombuffer(b"".join(rows["leading"].to_pylist()), dtype=">u2").reshape(len(rows), DEPTH)
+    return rows["order"].to_numpy().astype(np.int64) << 16 | leading[:, 0]
+
+
+def _alone(rows: pa.Table, places: np.ndarray) -> pa.RecordBatch:
+    nodes = rows["node"].combine_chunks().take(pa.array(places.astype(np.int64)))
+    return pa.RecordBatch.from_arrays([nodes.cast(pa.binary()), pa.nulls(len(nodes), pa.binary())], ["a", "b"])
+
+
 def _compared(rows: pa.Table, before: int, least_percent: int) -> Iterator[pa.RecordBatch]:
     """Pairs among sorted rows of which the second is new, that is from row `before` on."""
     order, size = rows["order"].to_numpy(), rows["n_shingles"].to_numpy()
@@ -144,17 +181,20 @@ def _compared(rows: pa.Table, before: int, least_percent: int) -> Iterator[pa.Re
             yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.binary()) for i in (0, 1)], ["a", "b"])
 
 
-def _confirmed(candidates: DataFrame, nodes: DataFrame, documents: DataFrame, least_percent: int) -> DataFrame:
-    """The candidate pairs that are similar enough on their full shingle sets."""
+def _full_sets(compared: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataFrame:
+    """(node, set) with all shingles of each node that is named in `compared`."""
     wanted = stage_table(
-        candidates.select(F.col("a").alias("node")).union(candidates.select("b")).distinct()
+        compared.select(F.col("a").alias("node")).union(compared.select("b")).distinct()
         .join(nodes.select("node", "row.*"), "node"), "compared-documents")
     text_hash = F.xxhash64("text")
     sets = (documents.select("doc_id", text_hash.alias("text_hash"),
                              _shingles(key_bitmap(wanted.select("text_hash")))(text_hash, F.col("text")).alias("set"))
             .where(F.col("set").isNotNull()))
-    sets = stage_table(join_rows(sets, wanted, ROW).select("node", "set")
-                       .dropDuplicates(["node"]), "compared-sets")
+    return stage_table(join_rows(sets, wanted, ROW).select("node", "set").dropDuplicates(["node"]), "compared-sets")
+
+
+def _confirmed(candidates: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
+    """The candidate pairs that are similar enough on their full shingle sets."""
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return (candidates.join(sets.select(F.col("node").alias("a"), F.col("set").alias("set_a")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("set").alias("set_b")), "b")
@@ -162,6 +202,67 @@ def _confirmed(candidates: DataFrame, nodes: DataFrame, documents: DataFrame, le
             .select("a", "b"))
 
 
+def _sharing_rare_shingles(sets: DataFrame, labels: DataFrame, least_percent: int) -> DataFrame:
+    """All pairs (a, b) of these sets that can be similar enough and are in different components.
+
+    With the shingles of every set in one common order, the first that two sets share stands early in
+    both: behind it must be left as many shingles as they have to share. Rare ones come first in that
+    order, so few sets meet in most of them.
+    """
+    rare = _rare_shingles(_rarity(sets), least_percent)
+    places = stage_table(
+        sets.join(labels, "node", "left")
+        .select("node", F.coalesce("component", "node").alias("component"), F.size("set").alias("size"),
+                F.posexplode(rare(F.col("set"))).alias("place", "shingle")), "rare-shingles")
+    # One side of each pair is outside the component that has most of a shingle's sets, so a large
+    # group of near copies is not compared with itself.
+    largest = (places.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("sets"))
+               .groupBy("shingle").agg(F.max_by("component", "sets").alias("largest"), F.count(F.lit(1)).alias("components"))
+               .where("components > 1").select("shingle", "largest"))
+    shared = stage_table(places.join(largest, "shingle"), "shared-shingles")
+    one, other = shared.where("component != largest").alias("one"), shared.alias("other")
+    left = F.least(F.col("one.size") - F.col("one.place"), F.col("other.size") - F.col("other.place"))
+    return (one.join(other, (F.col("one.shingle") == F.col("other.shingle"))
+                     & (F.col("one.component") != F.col("other.component"))
+                     & ((100 + least_percent) * left >= least_percent * (F.col("one.size") + F.col("other.size"))))
+            .select(F.least("one.node", "other.node").alias("a"), F.greatest("one.node", "other.node").alias("b"))
+            .distinct())
+
+
+def _rarity(sets: DataFrame) -> np.ndarray:
+    """How many shingles of all sets fall into each of `2 ** RARITY_BITS` buckets."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << RARITY_BITS, dtype=np.int64)
+        for batch in batches:
+            values = batch.column(0).flatten().to_numpy()
+            total += np.bincount(values & ((1 << RARITY_BITS) - 1), minlength=len(total))
+        filled = np.flatnonzero(total)
+        for first in range(0, len(filled), 1 << 16):
+            some = filled[first:first + (1 << 16)]
+            yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["bucket", "n"])
+
+    counts = (sets.select("set").mapInArrow(count, "bucket long, n long")
+              .groupBy("bucket").agg(F.sum("n").alias("n")).toArrow())
+    rarity = np.zeros(1 << RARITY_BITS, dtype=np.uint32)
+    rarity[counts["bucket"].to_numpy()] = np.minimum(counts["n"].to_numpy(), (1 << 32) - 1)
+    return rarity
+
+
+def _rare_shingles(rarity: np.ndarray, least_percent: int):
+    """A column function: the first shingles of each set by rarity, of which similar sets share one."""
+    @F.arrow_udf("array<long>")
+    def rare(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for sets in batches:
+            rows = []
+            for values in sets:
+                values = values.values.to_numpy()
+                order = np.lexsort((values, rarity[values & ((1 << RARITY_BITS) - 1)]))
+                rows.append(values[order[:len(values) - -(-least_percent * len(values) // 100) + 1]])
+            yield pa.array(rows, pa.list_(pa.int64()))
+
+    return rare.asNondeterministic()
+
+
 def _signatures(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Set size, a 128-bit key of the set, and its minimum hashes: two bytes of each, then one more of each."""
     for texts in batches:

@@ -69,3 +69,27 @@ def test_long_chains_are_one_component(spark):
     found = {r["node"]: r["component"] for r in
              connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {n: min(names[:250]) if i < 250 else min(names[250:]) for i, n in enumerate(names)}
+
+
+def test_near_copies_far_apart_in_a_large_family_are_linked(spark):
+    # Texts made from one template are less alike than near copies; some have one near copy each.
+    made = random.Random(5)
+    template = invented_text(77, 200).split()
+    texts = []
+    for i in range(3000):
+        text = list(template)
+        for place in made.sample(range(0, 200, 8), 4):
+            text[place] = f"own{i}x{place}"
+        texts.append(text)
+    for i in range(600):
+        copy = list(texts[i])
+        for place in made.sample(range(4, 200, 8), 3):
+            copy[place] = f"copy{i}x{place}"
+        texts.append(copy)
+    sets = [shingles(" ".join(text)) for text in texts]
+    pairs = {(i, 3000 + i) for i in range(600)
+             if 100 * len(sets[i] & sets[3000 + i]) >= 85 * len(sets[i] | sets[3000 + i])}
+    assert len(pairs) > 400
+    documents = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in find_near_copies(documents.repartition(4)).collect()}
+    assert [pair for pair in sorted(pairs) if found[pair[0]] != found[pair[1]]] == []
