@@ -27,12 +27,10 @@ from blockflow.llm.rows import join_rows, keep_rows
 from blockflow.session import stage_table
 
 SHINGLE_WORDS = 5
-LEAST_PERCENT = 85
+LEAST_PERCENT = 80
 ORDERS, DEPTH = 8, 8
 NEIGHBOURS = 32
 RARITY_BITS = 20
-# Pairs at the least similarity agree on fewer hashes than this less than once in ten thousand.
-LEAST_AGREEMENT = 0.85 - 4 * (0.85 * 0.15 / (ORDERS * DEPTH)) ** 0.5
 ROW = ("doc_id", "text_hash")
 
 _TEXT_BITS = 14  # of a sort key; the other 50 bits are the shingle's
@@ -82,10 +80,16 @@ def find_near_copies(documents: DataFrame, least_percent: int = LEAST_PERCENT) -
             .select(*ROW, "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
-def drop_near_copies(documents: DataFrame) -> DataFrame:
+def least_agreement(least_percent: int) -> float:
+    """Pairs at that similarity agree on a smaller share of hashes less than once in ten thousand."""
+    share = least_percent / 100
+    return share - 4 * (share * (1 - share) / (ORDERS * DEPTH)) ** 0.5
+
+
+def drop_near_copies(documents: DataFrame, least_percent: int = LEAST_PERCENT) -> DataFrame:
     """One document of each component, the one with the smallest doc_id, with the columns as they are."""
     def kept(rows: DataFrame) -> DataFrame:
-        found = find_near_copies(rows.select("doc_id", "text"))
+        found = find_near_copies(rows.select("doc_id", "text"), least_percent)
         dropped = found.where(F.col("doc_id") != F.col("component_id")).select(*ROW)
         rows = rows.withColumn("text_hash", F.xxhash64("text"))
         return join_rows(rows, dropped, ROW, "left_anti")
@@ -174,7 +178,7 @@ def _compared(rows: pa.Table, before: int, least_percent: int) -> Iterator[pa.Re
         close = (order[first] == order[second]) & (100 * np.minimum(size[first], size[second])
                                                    >= least_percent * np.maximum(size[first], size[second]))
         first, second = first[close], second[close]
-        agree = (marks[first] == marks[second]).mean(axis=1) >= LEAST_AGREEMENT
+        agree = (marks[first] == marks[second]).mean(axis=1) >= least_agreement(least_percent)
         first, second = nodes.take(pa.array(first[agree])), nodes.take(pa.array(second[agree]))
         pairs = [(a, b) if a < b else (b, a) for a, b in zip(first.to_pylist(), second.to_pylist())]
         if pairs:

@@ -19,6 +19,7 @@ from blockflow.sources.tables import read_table
 
 TOKEN_LIMIT = 4096
 TOKENIZER_FILE = "piece_bpe_32k.model"
+NEAR_COPY_PERCENT = 85
 LANGUAGE_FOLDS, QUALITY_FOLDS = (5, 0), (4, 2)  # (folds, the one held out)
 
 
@@ -112,7 +113,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document its shingles and the smallest document that near-duplicate links reach."""
-    found = near_copies.find_near_copies(read_table(spark, data_dir, "documents"))
+    found = near_copies.find_near_copies(read_table(spark, data_dir, "documents"), NEAR_COPY_PERCENT)
     return found.select("doc_id", "n_shingles", "component_id",
                         F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 

@@ -49,13 +49,13 @@ def test_components_equal_brute_force(spark, odd_documents, no_documents):
     extra = spark.createDataFrame([(1000 + i, t, None, None, None, None, None) for i, t in enumerate(copies)],
                                   odd_documents.schema)
     documents = odd_documents.union(extra)
-    found = sorted(((r["doc_id"], r["n_shingles"], r["component_id"]) for r in find_near_copies(documents).collect()),
+    found = sorted(((r["doc_id"], r["n_shingles"], r["component_id"]) for r in find_near_copies(documents, 85).collect()),
                    key=str)
     rows = [(r["doc_id"], r["text"]) for r in documents.collect()]
     expected = brute_force(rows)
     assert found == expected
 
-    kept = drop_near_copies(documents)
+    kept = drop_near_copies(documents, 85)
     assert kept.schema == documents.schema
     assert {r["doc_id"] for r in kept.collect()} == {i for i, _, least in expected if i is None or i == least}
     assert find_near_copies(no_documents).count() == 0
@@ -91,5 +91,13 @@ def test_near_copies_far_apart_in_a_large_family_are_linked(spark):
              if 100 * len(sets[i] & sets[3000 + i]) >= 85 * len(sets[i] | sets[3000 + i])}
     assert len(pairs) > 400
     documents = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
-    found = {r["doc_id"]: r["component_id"] for r in find_near_copies(documents.repartition(4)).collect()}
+    found = {r["doc_id"]: r["component_id"] for r in find_near_copies(documents.repartition(4), 85).collect()}
     assert [pair for pair in sorted(pairs) if found[pair[0]] != found[pair[1]]] == []
+
+
+def test_texts_that_are_four_fifths_alike_are_near_copies(spark):
+    text = invented_text(31, 204).split()  # 200 shingles, of which each changed word takes five
+    changed = [f"changed{i}" if i in (20, 60, 100, 140) else word for i, word in enumerate(text)]
+    documents = spark.createDataFrame([(1, " ".join(text)), (2, " ".join(changed))], "doc_id long, text string")
+    assert [r["doc_id"] for r in drop_near_copies(documents).collect()] == [1]
+    assert drop_near_copies(documents, 85).count() == 2
