@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blockflow.llm.rows import full_text, keep_rows
+from blockflow.llm.rows import drop_repeats, full_text, keep_rows
 
 BUCKET_BITS = 20
 PREFIX_CHARS = 64
@@ -62,8 +62,8 @@ def mark_exact_copies(documents: DataFrame, bucket_bits: int = BUCKET_BITS,
 
 
 def drop_exact_copies(documents: DataFrame) -> DataFrame:
-    """The documents without exact copies, with their columns as they are."""
-    return keep_rows(documents, ("doc_id", "text"), lambda rows: mark_exact_copies(rows).where("kept"))
+    """One row of each group of equal texts, with the columns as they are."""
+    return keep_rows(documents, ("doc_id", "text"), lambda rows: mark_exact_copies(drop_repeats(rows)).where("kept"))
 
 
 def _bucket(*values: Column, bits: int) -> Column:

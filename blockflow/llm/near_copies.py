@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from blockflow.llm import text_arrays
 from blockflow.llm.bitmaps import key_bitmap, may_hold
-from blockflow.llm.rows import join_rows, keep_rows
+from blockflow.llm.rows import drop_repeats, join_rows, keep_rows
 from blockflow.session import stage_table
 
 SHINGLE_WORDS = 5
@@ -49,6 +49,11 @@ def find_near_copies(documents: DataFrame, least_percent: int = LEAST_PERCENT) -
     results; a null doc_id is never a component_id where a component has another. An empty table
     gives an empty result.
     """
+    return _grouped(documents, least_percent).drop("stays")
+
+
+def _grouped(documents: DataFrame, least_percent: int) -> DataFrame:
+    """The near copies with `stays`, true for one doc_id and text of each component."""
     signature = F.arrow_udf(_signatures, "struct<n_shingles:long,node:binary,hashes:binary>")
     signed = stage_table(
         documents.select("doc_id", F.xxhash64("text").alias("text_hash"), signature(F.col("text")).alias("signature"))
@@ -56,7 +61,7 @@ def find_near_copies(documents: DataFrame, least_percent: int = LEAST_PERCENT) -
     # Copies of a set are one node, so a text that many rows repeat is looked at once.
     nodes = stage_table(
         signed.where("n_shingles > 0").groupBy("node")
-        .agg(F.min(F.struct(*ROW)).alias("row"), F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"),
+        .agg(F.min(F.struct(F.isnull("doc_id").alias("no_id"), *ROW)).alias("row"), F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"),
              F.any_value("n_shingles").alias("n_shingles"), F.any_value("hashes").alias("hashes")), "shingle-sets")
     compared = stage_table(_neighbours(nodes, least_percent), "candidate-pairs")
     candidates, crowded = compared.where("b IS NOT NULL"), compared.where("b IS NULL").select(F.col("a").alias("node"))
@@ -69,15 +74,17 @@ def find_near_copies(documents: DataFrame, least_percent: int = LEAST_PERCENT) -
         labels = connected_components(links.union(far))
 
     members = nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    smallest = members.groupBy("component").agg(F.min("doc_id").alias("component_id"),
+    smallest = members.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.min("row").alias("first"),
                                                 F.sum("copies").alias("documents"))
     grouped = stage_table(members.select("node", "component").join(smallest.where("documents > 1"), "component")
-                          .select("node", "component_id"), "components")
+                          .select("node", "component_id", "first"), "components")
     # A text without shingles has no node; its own hash keeps such rows spread over the join.
     alone = F.unhex(F.md5(F.concat_ws(":", "doc_id", "text_hash")))
+    is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
     return (signed.select(*ROW, "n_shingles", F.coalesce("node", alone).alias("node"))
             .join(grouped, "node", "left")
-            .select(*ROW, "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+            .select(*ROW, "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
+                    (F.isnull("first") | is_first).alias("stays")))
 
 
 def least_agreement(least_percent: int) -> float:
@@ -87,10 +94,10 @@ def least_agreement(least_percent: int) -> float:
 
 
 def drop_near_copies(documents: DataFrame, least_percent: int = LEAST_PERCENT) -> DataFrame:
-    """One document of each component, the one with the smallest doc_id, with the columns as they are."""
+    """One row of each component, one with the smallest doc_id, with the columns as they are."""
     def kept(rows: DataFrame) -> DataFrame:
-        found = find_near_copies(rows.select("doc_id", "text"), least_percent)
-        dropped = found.where(F.col("doc_id") != F.col("component_id")).select(*ROW)
+        rows = drop_repeats(rows)
+        dropped = _grouped(rows.select("doc_id", "text"), least_percent).where(~F.col("stays")).select(*ROW)
         rows = rows.withColumn("text_hash", F.xxhash64("text"))
         return join_rows(rows, dropped, ROW, "left_anti")
 
@@ -189,7 +196,7 @@ def _full_sets(compared: DataFrame, nodes: DataFrame, documents: DataFrame) -> D
     """(node, set) with all shingles of each node that is named in `compared`."""
     wanted = stage_table(
         compared.select(F.col("a").alias("node")).union(compared.select("b")).distinct()
-        .join(nodes.select("node", "row.*"), "node"), "compared-documents")
+        .join(nodes.select("node", "row.doc_id", "row.text_hash"), "node"), "compared-documents")
     text_hash = F.xxhash64("text")
     sets = (documents.select("doc_id", text_hash.alias("text_hash"),
                              _shingles(key_bitmap(wanted.select("text_hash")))(text_hash, F.col("text")).alias("set"))

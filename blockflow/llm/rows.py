@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blockflow.session import stage_table
+
 
 def full_text(column: str = "text") -> Column:
     """A text column in which null reads as the empty text."""
@@ -31,3 +33,17 @@ def join_rows(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     for key in keys:
         condition = condition & F.col(key).eqNullSafe(F.col(f"joined_{key}"))
     return left.join(renamed, condition, how).drop(*[f"joined_{key}" for key in keys])
+
+
+def drop_repeats(documents: DataFrame) -> DataFrame:
+    """One row of each doc_id and text, with null equal to null in doc_id and to the empty text in text."""
+    keys = ("doc_id", "text_hash")
+    keyed = documents.withColumn("text_hash", F.xxhash64(full_text()))
+    again = stage_table(keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select(*keys),
+                        "repeated-rows")
+    if again.isEmpty():
+        return documents
+    repeated = join_rows(keyed, again, keys, "left_semi").withColumn("whole_text", full_text())
+    return (join_rows(keyed, again, keys, "left_anti")
+            .unionByName(repeated.dropDuplicates(["doc_id", "whole_text"]).drop("whole_text"))
+            .drop("text_hash"))

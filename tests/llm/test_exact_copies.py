@@ -24,5 +24,12 @@ def test_drop_keeps_columns_and_one_document_of_each_text(odd_documents, no_docu
     assert kept.schema == odd_documents.schema
     texts = [r["text"] or "" for r in kept.collect()]
     assert set(texts) == {r["text"] or "" for r in odd_documents.collect()}
-    assert len(texts) == len(set(texts)) + 1  # the row that is there twice is one document
+    assert len(texts) == len(set(texts))
     assert drop_exact_copies(no_documents).count() == 0
+
+
+def test_one_row_stays_of_copies_with_equal_or_no_doc_id(spark):
+    rows = [(1, "a b c", "x"), (1, "a b c", "y"), (None, "d e f", "x"), (None, "d e f", "x"), (None, "", "x"),
+            (None, None, "x"), (None, "a b c", "x"), (2, "g", "x")]
+    kept = drop_exact_copies(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert sorted((r["text"] or "", r["doc_id"]) for r in kept) == [("", None), ("a b c", 1), ("d e f", None), ("g", 2)]

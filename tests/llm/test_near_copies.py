@@ -101,3 +101,11 @@ def test_texts_that_are_four_fifths_alike_are_near_copies(spark):
     documents = spark.createDataFrame([(1, " ".join(text)), (2, " ".join(changed))], "doc_id long, text string")
     assert [r["doc_id"] for r in drop_near_copies(documents).collect()] == [1]
     assert drop_near_copies(documents, 85).count() == 2
+
+
+def test_one_row_stays_of_near_copies_with_equal_or_no_doc_id(spark):
+    first, second = (invented_text(seed, 100) for seed in (41, 42))
+    rows = [(7, first), (7, first), (7, first + " more"), (None, first + " other"), (None, second),
+            (None, second + " more"), (None, second)]
+    kept = drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["text"].startswith(first), r["doc_id"]) for r in kept) == [(False, None), (True, 7)]
