@@ -40,15 +40,18 @@ def sample_languages(labelled: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> t
 
     Languages are learned from a bounded sample because the automata must fit into every task. Rows
     are picked by a hash of their text, so repeated texts don't add weight and reruns agree; each
-    gives one passage. Rows without label or letters are left out.
+    gives one passage, and as many are picked as the different texts of a language need to fill its share. Rows without label or letters are left out.
     """
     usable = labelled.where(F.col("lang").isNotNull() & _has_letters(F.col("text")))
-    counts = {r["lang"]: r["n"] for r in usable.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    texts = usable.groupBy("lang", F.xxhash64("text").alias("place")).agg(
+        F.max(F.least(F.length("text"), F.lit(PASSAGE_CHARS))).alias("chars"))
+    counts = {r["lang"]: r for r in texts.groupBy("lang").agg(F.count(F.lit(1)).alias("texts"),
+                                                             F.sum("chars").alias("chars")).collect()}
     if not counts:
         return ()
     share = sample_bytes // len(counts)
-    wanted = max(4 * share // PASSAGE_CHARS, 16)  # some texts are shorter than a passage
-    chance = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, wanted / n))])
+    chances = {lang: min(1.0, max(4 * share / r["chars"], 16 / r["texts"])) for lang, r in counts.items()}
+    chance = F.create_map(*[F.lit(x) for pair in chances.items() for x in pair])
     drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
     after = F.greatest(F.length("text") - PASSAGE_CHARS, F.lit(0))
     passage = F.substring(F.col("text"), (F.pmod(F.xxhash64(F.lit(1), "text"), after + 1) + 1).cast("int"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from blockflow.llm import language_id
 from blockflow.llm.language_id import CrossParser, Sample, drop_unidentified, predict_language, sample_languages
 from blockflow.sources.tables import read_table
+from tests.llm.conftest import invented_text
 
 
 def test_phrases_equal_greedy_parsing():
@@ -48,3 +49,10 @@ def test_odd_texts(odd_documents, no_documents):
     assert kept.count() == sum(any(c.isalpha() for c in r["text"] or "") for r in odd_documents.collect())
     assert sample_languages(no_documents) == ()
     assert odd_documents.select(predict_language(F.col("text"), ()).alias("p")).where("p.lang != 'und'").count() == 0
+
+
+def test_copies_take_no_sample_text_from_their_language(spark):
+    different = spark.createDataFrame([("a", invented_text(i, 200)) for i in range(60)], "lang string, text string")
+    copies = spark.range(30_000).select(F.lit("a").alias("lang"), F.lit("one text again and again").alias("text"))
+    found, = sample_languages(different.union(copies), sample_bytes=20_000)
+    assert len(found.text) == 20_000
