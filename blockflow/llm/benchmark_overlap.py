@@ -26,6 +26,7 @@ from blockflow.session import stage_table
 
 WINDOW_WORDS = 10
 RUN_WORDS = 5
+LEAST_REMOVING_WORDS = 8  # shorter items, such as one-word answers, also stand in texts that never saw them
 RUNS_PER_WINDOW = WINDOW_WORDS - RUN_WORDS + 1
 ROW = ("doc_id", "text_hash")
 
@@ -80,9 +81,14 @@ def covered_words(windows: Column) -> Column:
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without any benchmark window, with their columns as they are."""
+    """The documents without a benchmark window of `LEAST_REMOVING_WORDS` or more, with their columns as they are.
+
+    Items of fewer words remove nothing.
+    """
+    long_enough = F.exists("windows", lambda window: window["length"] >= LEAST_REMOVING_WORDS)
+
     def clean(rows: DataFrame) -> DataFrame:
-        dirty = find_overlap(rows.select("doc_id", "text"), benchmark).where(F.size("windows") > 0).select(*ROW)
+        dirty = find_overlap(rows.select("doc_id", "text"), benchmark).where(long_enough).select(*ROW)
         rows = rows.withColumn("text_hash", F.xxhash64("text"))
         return join_rows(rows, dirty, ROW, "left_anti")
 

@@ -44,6 +44,9 @@ def test_hits_equal_brute_force(spark, odd_documents, no_documents):
 
     clean = drop_contaminated(documents, benchmark)
     assert clean.schema == documents.schema
-    assert {(r["doc_id"], r["text"]) for r in clean.collect()} == {t for t in texts if not brute_force(t[1], items)[0]}
+    removing = [item for item in items if len(words(item[1])) >= 8]
+    left = {(r["doc_id"], r["text"]) for r in clean.collect()}
+    assert left == {t for t in texts if not brute_force(t[1], removing)[0]}
+    assert any(brute_force(text, items)[0] for _, text in left)  # holds a short item only
     assert drop_contaminated(documents, benchmark.limit(0)).count() == documents.count()
     assert find_overlap(no_documents, benchmark).count() == 0
