@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockflow.llm import (benchmark_overlap, chat_format, exact_copies, language_id, license_templates, near_copies,
-                           personal_data, quality_ranking, source_mix, token_counts)
+from blockflow.llm import (benchmark_overlap, chat_format, exact_copies, language_id, license_templates, manifest,
+                           near_copies, periodic_runs, personal_data, quality_ranking, source_mix, token_counts)
 from blockflow.llm.rows import full_text
 from blockflow.session import stage_table
 from blockflow.sources.tables import read_table
@@ -129,6 +129,29 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= quality_ranking.PASSING_SCORE).cast("int"))
 
 
+def manifest_proofs(documents: DataFrame, received: str = "text") -> DataFrame:
+    """For each document its leaf, its proof's digest, and whether the received text leads to the root."""
+    proven = manifest.document_manifest(documents, received)
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(manifest.proof_digests(F.col("path")), 256).alias("proof_sha256"),
+        manifest.folded(F.col("received_leaf"), F.col("path")).alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def run_report(documents: DataFrame) -> DataFrame:
+    """Number of periodic runs per document, the one that repeats most often, and digests of all results."""
+    found = documents.select("doc_id", periodic_runs.find_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    # Compared as fractions: length / period of the one against the other.
+    more = lambda a, b: a["length"] * b["period"] > b["length"] * a["period"]
+    most = F.aggregate("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(more(run, best), run).otherwise(best))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]),
+                                                     F.lit("\n")))
+    return found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
 def _held_out(folds: int, fold: int) -> Column:
     """Whether a document belongs to the fold that nothing is learned from; a null doc_id always does."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(True))
