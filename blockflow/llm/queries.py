@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockflow.llm import (benchmark_overlap, chat_format, exact_copies, language_id, license_templates, manifest,
-                           near_copies, periodic_runs, personal_data, quality_ranking, source_mix, token_counts)
+                           near_copies, periodic_runs, personal_data, quality_ranking, repeated_passages, source_mix,
+                           token_counts)
 from blockflow.llm.rows import full_text
 from blockflow.session import stage_table
 from blockflow.sources.tables import read_table
@@ -129,6 +130,14 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= quality_ranking.PASSING_SCORE).cast("int"))
 
 
+def repeated_passage_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes per document that long repeated passages cover, and a digest of what is left without them."""
+    cut = repeated_passages.cut_repeated_passages(read_table(spark, data_dir, "documents"))
+    n_bytes, left = F.octet_length("text").cast("long"), F.octet_length("remaining")
+    return cut.select("doc_id", n_bytes.alias("n_bytes"), (n_bytes - left).alias("n_removed"),
+                      F.size("spans").cast("long").alias("n_spans"), F.sha2("remaining", 256).alias("kept_sha256"))
+
+
 def manifest_proofs(documents: DataFrame, received: str = "text") -> DataFrame:
     """For each document its leaf, its proof's digest, and whether the received text leads to the root."""
     proven = manifest.document_manifest(documents, received)

@@ -8,7 +8,7 @@ is never cut.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -115,12 +115,17 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def span_hashes(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function of starts and ends: a 64-bit hash of the bytes between, equal wherever they stand."""
+    powers, inverse = _powers(len(data) + 1)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * powers[:len(data)], out=sums[1:])
+    return lambda starts, ends: mix((sums[ends] - sums[starts]) * inverse[starts])
+
+
 def hash_words(words: Words) -> np.ndarray:
     """A 64-bit hash of each word, equal wherever the word stands."""
-    powers, inverse = _powers(len(words.data) + 1)
-    sums = np.zeros(len(words.data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUES[words.data] * powers[:len(words.data)], out=sums[1:])
-    return mix((sums[words.ends] - sums[words.starts]) * inverse[words.starts])
+    return span_hashes(words.data)(words.starts, words.ends)
 
 
 def hash_runs(hashes: np.ndarray, length: int) -> np.ndarray:
