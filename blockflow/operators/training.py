@@ -1,9 +1,9 @@
 """Training and scoring classifiers that predict whether the next block uses more gas.
 
-Everything here is Spark ML: features are assembled with `VectorAssembler`,
-scaled with the training split's mean and population deviation, and the two
-models (logistic regression, random forest) are tuned with `CrossValidator`
-over a stratified fold column. Scored rows take the same shape as held scores
+Features are assembled with `VectorAssembler`,
+scaled with the training split's mean and population deviation, and logistic
+regression and random forest are tuned over a stratified fold column
+(`blockflow.operators.logistic` and `.forests`). Scored rows take the same shape as held scores
 (model, split, block_number, actual, probability), so the evaluation jobs of
 `blockflow.operators.evaluation` apply to both.
 """
@@ -13,20 +13,18 @@ from __future__ import annotations
 import json
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import ElementwiseProduct, StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vectors
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blockflow.operators.forests import ForestModel, fit_forest, search_forests
+from blockflow.operators.logistic import fold_aucs
 from blockflow.operators.ordered import with_row_position
+from blockflow.schemas import MODEL_INPUTS, TARGET_COLUMNS
 
-# Name fragments of identifier, provenance and target columns, never used as features.
-EXCLUDED_FEATURE_FRAGMENTS = ["block_number", "slot", "block_datetime", "block_timestamp", "source",
-                              "scraped", "age_raw", "fee_recipient", "target_"]
 # Least share of numeric values for a candidate feature to be kept.
 MIN_NUMERIC_SHARE = 0.8
 # Seed of the reproducible split and fold assignment.
@@ -44,18 +42,12 @@ FOREST_TREES = [50, 100, 200]
 FOREST_DEPTH = [5, 10, 15, 30]
 FOREST_MIN_LEAF = [1, 2, 4]
 FOREST_FEATURES = ["sqrt", "log2"]
-# The forest settings searched by default: two of each kind. Spark grows every level of a forest in
-# a job of its own, so the 360 fits of the whole grid, with trees up to 30 levels deep, take hours.
-FOREST_SEARCH = {"trees": [20, 50], "depth": [5, 10], "min_leaf": [1, 4], "features": ["sqrt", "log2"]}
-FOREST_FULL_SEARCH = {"trees": FOREST_TREES, "depth": FOREST_DEPTH, "min_leaf": FOREST_MIN_LEAF,
-                      "features": FOREST_FEATURES}
 MODELS = ["logistic_regression", "random_forest"]
 
 
 def candidate_features(columns: list[str]) -> list[str]:
-    """Columns that may serve as model features (no identifiers, provenance or targets)."""
-    return [c for c in columns
-            if c != LABEL and not any(f in c.lower() for f in EXCLUDED_FEATURE_FRAGMENTS)]
+    """Columns that may serve as model features: numbers that are known once the block is made."""
+    return [c for c in columns if c in MODEL_INPUTS]
 
 
 def direction_labels(engineered: DataFrame) -> DataFrame:
@@ -171,40 +163,36 @@ def standardize_features(splits: DataFrame) -> DataFrame:
     return scaler.transform(splits).drop("_sample_scaled")
 
 
-def logistic_grid(c_values: list[float], max_iters: list[int], n_train: int):
-    """Logistic regression and its grid; C maps to regParam = 1 / (C n) with L2 only."""
-    lr = LogisticRegression(featuresCol="scaled", labelCol=LABEL, elasticNetParam=0.0, standardization=False)
-    grid = (ParamGridBuilder()
-            .addGrid(lr.regParam, [1.0 / (c * max(n_train, 1)) for c in c_values])
-            .addGrid(lr.maxIter, max_iters).build())
-    return lr, grid
+def search_logistic(train: DataFrame, c_values: list[float] = LOGISTIC_C, max_iters: list[int] = LOGISTIC_MAX_ITER
+                    ) -> tuple[LogisticRegressionModel, DataFrame]:
+    """Stratified search over inverse L2 strengths and iteration caps.
 
+    `train` has scaled features. Returns the best setting fitted on all of it, and every setting's mean
+    and deviation of fold AUC, best first. The fits of the search settle before any of the usual caps,
+    so settings that differ in their cap alone share their fits.
+    """
+    found = {row["strength"]: row for row in fold_aucs(train, c_values, FOLDS, min(max_iters)).collect()}
+    settings = sorted(((json.dumps({"C": c, "maxIter": cap}), found[c]["mean_auc"], found[c]["std_auc"])
+                       for c in c_values for cap in max_iters), key=lambda setting: -setting[1])
+    best = json.loads(settings[0][0])
+    model = LogisticRegression(featuresCol="scaled", labelCol=LABEL, elasticNetParam=0.0, standardization=False,
+                               maxIter=best["maxIter"], regParam=1.0 / (best["C"] * max(train.count(), 1))).fit(train)
+    return model, tuning_table(train, settings)
 
-def forest_grid(trees: list[int], depths: list[int], min_leaf: list[int], subsets: list[str]):
-    rf = RandomForestClassifier(featuresCol="scaled", labelCol=LABEL, seed=SPLIT_SEED)
-    grid = (ParamGridBuilder().addGrid(rf.numTrees, trees).addGrid(rf.maxDepth, depths)
-            .addGrid(rf.minInstancesPerNode, min_leaf).addGrid(rf.featureSubsetStrategy, subsets).build())
-    return rf, grid
 
+def search_forest(train: DataFrame, trees: list[int] = FOREST_TREES, depths: list[int] = FOREST_DEPTH,
+                  min_leaf: list[int] = FOREST_MIN_LEAF, subsets: list[str] = FOREST_FEATURES
+                  ) -> tuple[ForestModel, DataFrame]:
+    """The best forest of all settings, fitted on all of `train`, and each setting's fold AUC, best first."""
+    settings = [tuple(row) for row in search_forests(train, trees, depths, min_leaf, subsets).collect()]
+    return fit_forest(train, settings[0][0]), tuning_table(train, settings)
 
-def grid_search_cv(train: DataFrame, estimator, grid, parallelism: int = 4):
-    """Stratified 5-fold search by mean AUC on the `fold` column; refits the best setting.
 
-    Returns the fitted CrossValidatorModel and a table of every setting's mean and
-    deviation of fold AUC, best first.
-    """
-    evaluator = BinaryClassificationEvaluator(labelCol=LABEL, rawPredictionCol="rawPrediction",
-                                              metricName="areaUnderROC", numBins=0)
-    cv = CrossValidator(estimator=estimator, estimatorParamMaps=grid, evaluator=evaluator,
-                        numFolds=FOLDS, foldCol="fold", parallelism=parallelism, seed=SPLIT_SEED)
-    model = cv.fit(train)
-    rows = []
-    for i, (params, mean, std) in enumerate(zip(grid, model.avgMetrics, model.stdMetrics)):
-        settings = {p.name: (v if isinstance(v, (int, float, str)) else str(v)) for p, v in params.items()}
-        rows.append((i, json.dumps(settings, sort_keys=True), float(mean), float(std)))
-    spark = train.sparkSession
-    results = spark.createDataFrame(rows, "setting int, params string, mean_auc double, std_auc double")
-    return model, results.orderBy(F.col("mean_auc").desc(), "setting")
+def tuning_table(train: DataFrame, settings: list[tuple[str, float, float]]) -> DataFrame:
+    """One row per setting searched, best first; there are as many as the grid has."""
+    rows = [(i, *setting) for i, setting in enumerate(settings)]
+    return train.sparkSession.createDataFrame(
+        rows, "setting int, params string, mean_auc double, std_auc double").orderBy(F.col("mean_auc").desc(), "setting")
 
 
 def score(model, rows: DataFrame, name: str) -> DataFrame:
@@ -223,10 +211,10 @@ def missing_feature_audit(engineered: DataFrame, features: list[str]) -> DataFra
 
 
 def leakage_columns(features: list[str]) -> list[str]:
-    return [c for c in features if c.startswith("target_")]
+    return [c for c in features if c in TARGET_COLUMNS]
 
 
-def save_bundle(path: str, models: dict[str, PipelineModel], features: list[str], spark,
+def save_bundle(path: str, models: dict[str, PipelineModel | ForestModel], features: list[str], spark,
                 trained_from: str | None = None, tuning: DataFrame | None = None) -> None:
     """Saves each fitted pipeline and a record of what the models use, predict and were trained from.
 
@@ -236,7 +224,7 @@ def save_bundle(path: str, models: dict[str, PipelineModel], features: list[str]
     if bad:
         raise ValueError(f"feature list uses target columns: {bad}")
     for name, model in models.items():
-        model.write().save(f"{path}/{name}")
+        save_model(model, f"{path}/{name}", spark)
     record = {"features": features, "models": sorted(models), "trained_from": trained_from,
               "target": "1 if the next block uses more gas than this one, else 0"}
     meta = spark.createDataFrame([(json.dumps(record),)], "meta string")
@@ -245,14 +233,26 @@ def save_bundle(path: str, models: dict[str, PipelineModel], features: list[str]
         tuning.write.parquet(f"{path}/tuning")
 
 
-def load_bundle(path: str, spark) -> tuple[dict[str, PipelineModel], list[str]]:
+def load_bundle(path: str, spark) -> tuple[dict[str, PipelineModel | ForestModel], list[str]]:
     """Loads a bundle; rejects one whose features include target columns."""
     meta = json.loads(spark.read.json(f"{path}/meta").first()["meta"])
     features = meta["features"]
     bad = leakage_columns(features)
     if bad:
         raise ValueError(f"bundle uses target columns as features: {bad}")
-    return {name: PipelineModel.load(f"{path}/{name}") for name in meta["models"]}, features
+    return {name: load_model(name, f"{path}/{name}", spark) for name in meta["models"]}, features
+
+
+def save_model(model: PipelineModel | ForestModel, path: str, spark) -> None:
+    if isinstance(model, ForestModel):
+        model.save(spark, path)
+    else:
+        model.write().save(path)
+
+
+def load_model(name: str, path: str, spark) -> PipelineModel | ForestModel:
+    """A saved model, by the name that all jobs give its kind."""
+    return ForestModel.load(spark, path) if name == "random_forest" else PipelineModel.load(path)
 
 
 def fit_scoring_pipeline(scaler: PipelineModel, best) -> PipelineModel:
@@ -260,7 +260,7 @@ def fit_scoring_pipeline(scaler: PipelineModel, best) -> PipelineModel:
     return PipelineModel(stages=[*scaler.stages, best])
 
 
-def direction_calls(model: PipelineModel, vectors: DataFrame, name: str, keep: list[str]) -> DataFrame:
+def direction_calls(model: PipelineModel | ForestModel, vectors: DataFrame, name: str, keep: list[str]) -> DataFrame:
     """Per row: `higher` when the class-1 probability is at least 0.5, else `lower`, with confidence."""
     p = vector_to_array("probability")[1]
     scored = model.transform(vectors).select(*keep, p.alias("_p"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blockflow.operators import evaluation as E
-from blockflow.plans.training import grid_search_cv
 from blockflow.session import shared_dir
 from blockflow.sources.sinks import write_parquet
 from blockflow.sources.tables import read_block_scores
@@ -51,12 +50,16 @@ def write_predictions(spark: SparkSession, data_dir: str, output: str | None = N
     return written.select("model", "block_number", "actual", "predicted", "probability")
 
 
-def write_run_results(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def write_run_results(spark: SparkSession, data_dir: str, output: str | None = None,
+                      bundle: str | None = None) -> DataFrame:
     """Writes the nested run record as JSON and returns it read back.
 
-    Metrics and summary come from the held scores, the settings searched from the models' tuning.
+    Metrics and summary come from the held scores, and the settings searched from the `bundle` that the
+    run saved; without one the record has none.
     """
     path = output or shared_dir(spark, "run-results")
-    record = E.run_results(read_block_scores(spark, data_dir), grid_search_cv(spark, data_dir))
+    tuning = (spark.read.parquet(f"{bundle}/tuning") if bundle else
+              spark.createDataFrame([], "model string, setting int, params string, mean_auc double, std_auc double"))
+    record = E.run_results(read_block_scores(spark, data_dir), tuning)
     record.coalesce(1).write.mode("errorifexists").json(path)
     return spark.read.schema(record.schema).json(path)

@@ -1,13 +1,11 @@
 """Model training and scoring jobs over the block history, each a function of (spark, data_dir).
 
-Each model is searched and fitted once per application and input; every job that
-scores blocks loads the stored pipelines. Logistic regression is searched over its
-whole grid, the forest over `FOREST_SEARCH` unless `full_grid` asks for all of it.
+Each model is searched over its whole grid and fitted once per application and input; every
+job that scores blocks loads the stored models.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,54 +64,48 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return scaled.select("block_number", "split", vector_to_array("scaled").alias("scaled_features"))
 
 
-def _tuned(spark: SparkSession, data_dir: str, which: str, full_grid: bool = False) -> str:
-    """Folder with one model's tuned scoring pipeline (`model`) and the settings searched (`tuning`)."""
+def _tuned(spark: SparkSession, data_dir: str, which: str) -> str:
+    """Folder with one tuned model (`model`) and the settings searched (`tuning`)."""
     rows, _ = prepared(spark, data_dir)
 
     def search(path: str) -> None:
         train = rows.where(F.col("split") == "train")
-        scaler = M.population_scaler(train)
         if which == "logistic_regression":
-            estimator, grid = M.logistic_grid(M.LOGISTIC_C, M.LOGISTIC_MAX_ITER, train.count())
+            scaler = M.population_scaler(train)
+            best, results = M.search_logistic(scaler.transform(train))
+            best = M.fit_scoring_pipeline(scaler, best)
         else:
-            forest = M.FOREST_FULL_SEARCH if full_grid else M.FOREST_SEARCH
-            estimator, grid = M.forest_grid(forest["trees"], forest["depth"], forest["min_leaf"],
-                                            forest["features"])
-        found, results = M.grid_search_cv(scaler.transform(train), estimator, grid)
-        M.fit_scoring_pipeline(scaler, found.bestModel).write().save(f"{path}/model")
+            best, results = M.search_forest(train)
+        M.save_model(best, f"{path}/model", spark)
         results.withColumn("model", F.lit(which)).write.parquet(f"{path}/tuning")
 
-    key = (*input_signature(spark, table_path(data_dir, "raw_blocks")), full_grid)
-    return shared_folder(spark, f"tuned-{which}", key, search)
+    return shared_folder(spark, f"tuned-{which}", input_signature(spark, table_path(data_dir, "raw_blocks")), search)
 
 
-def _search_results(spark: SparkSession, data_dir: str, which: str, full_grid: bool) -> DataFrame:
-    results = spark.read.parquet(f"{_tuned(spark, data_dir, which, full_grid)}/tuning")
-    return results.orderBy(F.col("mean_auc").desc(), "setting")
+def _search_results(spark: SparkSession, data_dir: str, which: str) -> DataFrame:
+    return spark.read.parquet(f"{_tuned(spark, data_dir, which)}/tuning").orderBy(F.col("mean_auc").desc(), "setting")
 
 
 def train_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold AUCs of all 12 logistic-regression settings, best first."""
-    return _search_results(spark, data_dir, "logistic_regression", False)
+    return _search_results(spark, data_dir, "logistic_regression")
 
 
-def train_random_forest(spark: SparkSession, data_dir: str, full_grid: bool = False) -> DataFrame:
-    """Fold AUCs of every random-forest setting searched (16, or all 72 with `full_grid`), best first."""
-    return _search_results(spark, data_dir, "random_forest", full_grid)
+def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold AUCs of all 72 random-forest settings, best first."""
+    return _search_results(spark, data_dir, "random_forest")
 
 
-def grid_search_cv(spark: SparkSession, data_dir: str, full_grid: bool = False) -> DataFrame:
-    """Fold AUCs of every setting searched for both models."""
-    return (train_logistic_regression(spark, data_dir)
-            .unionByName(train_random_forest(spark, data_dir, full_grid)))
+def grid_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold AUCs of every setting of both models."""
+    return train_logistic_regression(spark, data_dir).unionByName(train_random_forest(spark, data_dir))
 
 
-def train_models(spark: SparkSession, data_dir: str, full_grid: bool = False):
-    """Both tuned scoring pipelines, the prepared rows and the feature names."""
+def train_models(spark: SparkSession, data_dir: str):
+    """Both tuned models, the prepared rows and the feature names."""
     rows, features = prepared(spark, data_dir)
-    pipelines = {name: PipelineModel.load(f"{_tuned(spark, data_dir, name, full_grid)}/model")
-                 for name in M.MODELS}
-    return pipelines, rows, features
+    models = {name: M.load_model(name, f"{_tuned(spark, data_dir, name)}/model", spark) for name in M.MODELS}
+    return models, rows, features
 
 
 def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,13 +121,12 @@ def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored[0].unionByName(scored[1])
 
 
-def train_direction_classifiers(spark: SparkSession, data_dir: str, output: str | None = None,
-                                full_grid: bool = False) -> DataFrame:
+def train_direction_classifiers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Tunes both models, saves the bundle to `output` and returns every metric on every split."""
-    pipelines, rows, features = train_models(spark, data_dir, full_grid)
+    pipelines, rows, features = train_models(spark, data_dir)
     M.save_bundle(output or shared_dir(spark, "model-bundle"), pipelines, features, spark,
                   trained_from=table_path(data_dir, "raw_blocks"),
-                  tuning=grid_search_cv(spark, data_dir, full_grid))
+                  tuning=grid_search_cv(spark, data_dir))
     scored = [M.score(p, rows, name) for name, p in pipelines.items()]
     return E.metric_values(scored[0].unionByName(scored[1]))
 

@@ -40,6 +40,9 @@ CLEANED_FIELDS = [
 ]
 CLEANED_COLUMNS = [name for name, _ in CLEANED_FIELDS]
 CLEANED_SCHEMA = T.StructType([T.StructField(n, t) for n, t in CLEANED_FIELDS])
+# What a cleaned block measures. Its other columns say which block it is, when it was made and where it was read.
+METRIC_COLUMNS = ["blobs_count", "blobs_percent", "txn_count", "gas_used", "gas_used_percent", "gas_limit",
+                  "base_fee_gwei", "reward_eth", "burnt_fees_eth", "burnt_fees_percent"]
 
 # Numeric fields parsed from raw text: output column, raw column, integer or not.
 NUMERIC_FIELDS = [
@@ -63,8 +66,8 @@ KEY_RAW_COLUMNS = [
     "base_fee_raw", "reward_raw", "fee_recipient_raw",
 ]
 
-# Columns added by feature engineering, in table order, with their types.
-ENGINEERED_FIELDS = [
+# Features added by feature engineering, in table order, with their types.
+FEATURE_FIELDS = [
     ("congestion_ratio", T.DoubleType()),
     ("rolling_avg_txn_5", T.DoubleType()),
     ("rolling_avg_txn_20", T.DoubleType()),
@@ -107,12 +110,19 @@ ENGINEERED_FIELDS = [
     ("hour_utc", T.IntegerType()),
     ("day_of_week_utc", T.IntegerType()),
     ("is_weekend_utc", T.IntegerType()),
+]
+# Values of the next block, which models learn to predict.
+TARGET_FIELDS = [
     ("target_next_block_number", T.LongType()),
     ("target_next_gas_used", T.LongType()),
     ("target_next_base_fee_gwei", T.DoubleType()),
     ("target_next_congestion_ratio", T.DoubleType()),
     ("target_next_congestion_flag_high", T.IntegerType()),
 ]
+ENGINEERED_FIELDS = FEATURE_FIELDS + TARGET_FIELDS
+TARGET_COLUMNS = [name for name, _ in TARGET_FIELDS]
+# Numbers that are known of a block once it is made, so that models may learn from them.
+MODEL_INPUTS = METRIC_COLUMNS + [name for name, kind in FEATURE_FIELDS if kind != T.StringType()]
 ENGINEERED_COLUMNS = CLEANED_COLUMNS + [name for name, _ in ENGINEERED_FIELDS]
 
 PAGE_COLUMNS = ["html", "url", "page", "scraped_at_utc"]

@@ -188,12 +188,12 @@ def test_models_learn_a_planted_signal(spark):
                            T.StructField("fold", T.IntegerType())])
     train = spark.createDataFrame(data, schema)
     scaler = M.population_scaler(train)
-    searches = {"logistic_regression": M.logistic_grid([0.1, 1.0], [100], len(data)),
-                "random_forest": M.forest_grid([10], [3, 5], [1], ["sqrt"])}
-    for name, (estimator, grid) in searches.items():
-        found, tuning = M.grid_search_cv(scaler.transform(train), estimator, grid)
-        assert tuning.count() == 2
-        scored = M.score(M.fit_scoring_pipeline(scaler, found.bestModel), train, name)
+    logistic, tuning = M.search_logistic(scaler.transform(train), [0.1, 1.0], [3, 100])
+    assert tuning.count() == 4
+    forest, tuning = M.search_forest(train, [5, 10], [3, 5], [1], ["sqrt"])
+    assert tuning.count() == 4
+    for name, model in {"logistic_regression": M.fit_scoring_pipeline(scaler, logistic), "random_forest": forest}.items():
+        scored = M.score(model, train, name)
         auc = E.roc_auc(scored.select("model", "split", "block_number", "actual", "probability")).collect()[0]["auc"]
         assert auc > 0.95, (name, auc)
 
@@ -343,14 +343,17 @@ def test_batch_scores_cover_every_complete_block(spark, data_root):
         assert [r["actual"] for r in scores.where(f"block_number = {newest}").collect()] == [None, None]
 
 
-def test_run_record_holds_every_setting_searched(spark, data_root):
-    from blockflow.plans import evaluation
+def test_run_record_holds_every_setting_searched(spark, data_root, tmp_path):
+    from blockflow.plans import evaluation, training
 
-    record = evaluation.write_run_results(spark, os.path.join(data_root, "sf0.01")).collect()[0]
+    data_dir, bundle = os.path.join(data_root, "sf0.01"), str(tmp_path / "bundle")
+    training.train_direction_classifiers(spark, data_dir, output=bundle).collect()
+    record = evaluation.write_run_results(spark, data_dir, bundle=bundle).collect()[0]
     searched = [t["model"] for t in record["tuning"]]
-    assert searched.count("logistic_regression") == 12 and searched.count("random_forest") == 16
+    assert searched.count("logistic_regression") == 12 and searched.count("random_forest") == 72
     assert {m["model"] for m in record["models"]} == {"logistic_regression", "random_forest"}
     assert record["data_summary"]
+    assert evaluation.write_run_results(spark, data_dir).collect()[0]["tuning"] == []
 
 
 def test_live_scores_come_from_a_saved_bundle(spark, data_root, tmp_path):
