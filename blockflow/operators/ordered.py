@@ -4,9 +4,10 @@ The block history has no partition key: every frame ("the previous 20 rows",
 "the next row") is defined over the single sequence ordered by block number. A
 plain `Window.orderBy` would move the whole history into one task. Instead:
 
-1. One cheap aggregate gives the range of all but the outermost keys, which fixes
-   a bucket width so that there are at most `max_buckets` buckets and one more at
-   either end. A stray key far from all others thus widens no bucket.
+1. One aggregate sketches the quantiles of the keys. They cut the keys into `PARTS`
+   ranges of about equal row counts, and each range is cut into buckets of equal width,
+   at most `max_buckets` in all. Keys far from all others widen the buckets of few rows.
+   A series that fits one chunk has no borders and skips the next two steps.
 2. Rows are counted per bucket. That table is small by construction, so a
    running sum over it (the start position of each bucket) is computed in one
    task and then broadcast; its size is bounded by `max_buckets`, not by the data.
@@ -17,8 +18,7 @@ plain `Window.orderBy` would move the whole history into one task. Instead:
 4. Window functions run partitioned by chunk and ordered by the key, so every
    row of a chunk sees complete frames. Only each row's home copy is kept.
 
-Series of every size take this path; a short one is a single chunk. The result
-is exact for any chunk size: tests compare it with a global window.
+The result is exact for any chunk size: tests compare it with a global window.
 Data moves through one shuffle (by chunk); the replicated halo adds about
 (history + bucket rows) / chunk rows to it.
 """
@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,25 +42,38 @@ HOME = "_home"
 POSITION = "_pos"
 
 
-# Share of the rows that may lie in each of the two outer buckets.
-EDGE_SHARE = 0.001
+# Ranges of about equal row counts that keys are cut into before they are cut by width.
+PARTS = 128
 
 
-def _key_stats(df: DataFrame, key: str) -> tuple[int | None, int | None, int]:
-    """First and last key of the evenly cut range, and the number of keys."""
-    edges = F.percentile_approx(key, [EDGE_SHARE, 1 - EDGE_SHARE], 10_000)
-    row = df.agg(edges.alias("edges"), F.count(key).alias("n")).first()
-    return (*(row["edges"] or (None, None)), row["n"])
+@dataclass
+class _Buckets:
+    """The number of rows, each key's bucket, rising with the key, and the most rows that one bucket may hold."""
 
+    rows: int
+    number: Column
+    most_rows: int
 
-def _bucket_width(lo: int, hi: int, max_buckets: int) -> int:
-    return max(1, math.ceil((hi - lo + 1) / max_buckets))
 
+def _cut_keys(df: DataFrame, key: str, max_buckets: int) -> _Buckets:
+    """Cuts the integer keys of `df` into at most `max_buckets` buckets; `most_rows` assumes unique keys."""
+    parts = min(PARTS, max_buckets)
+    quantiles = F.percentile_approx(key, [i / parts for i in range(parts + 1)], 10_000)
+    row = df.agg(quantiles.alias("borders"), F.count(key).alias("rows")).first()
+    borders = sorted({int(border) for border in row["borders"] or [0]})
+    per_part = max(1, max_buckets // parts)
+    widths = [max(1, math.ceil((end - start) / per_part)) for start, end in zip(borders, [*borders[1:], borders[-1]])]
 
-def _bucket_expr(key: str, lo: int, hi: int, width: int) -> Column:
-    """Bucket of a key, rising with the key; -1 and one past the last hold the keys outside the range."""
-    return F.expr(f"CASE WHEN `{key}` < {lo} THEN -1L WHEN `{key}` > {hi} THEN {(hi - lo) // width + 1}L "
-                  f"ELSE (`{key}` - ({lo})) div {width} END")
+    def bucket(first: int, last: int) -> str:
+        """Finds a key's range by halving, and its bucket in there; keys outside all ranges join the outer buckets."""
+        if first < last:
+            middle = (first + last + 1) // 2
+            return f"if(`{key}` < {borders[middle]}L, {bucket(first, middle - 1)}, {bucket(middle, last)})"
+        within = f"least(greatest((`{key}` - ({borders[first]}L)) div {widths[first]}L, 0L), {per_part - 1}L)"
+        return f"{first * per_part}L + {within}"
+
+    most_rows = min(max(widths), 2 * row["rows"] // parts + 1)
+    return _Buckets(row["rows"], F.expr(bucket(0, len(borders) - 1)), most_rows)
 
 
 def chunk_routing(df: DataFrame, key: str, history: int, lookahead: int,
@@ -67,17 +81,14 @@ def chunk_routing(df: DataFrame, key: str, history: int, lookahead: int,
                   max_buckets: int = DEFAULT_MAX_BUCKETS) -> tuple[DataFrame | None, Column | None]:
     """The small bucket-to-chunk table and the bucket expression for `df`.
 
-    Returns (None, None) when `df` has no rows.
+    Returns (None, None) when all rows fit one chunk.
     """
-    lo, hi, n = _key_stats(df, key)
-    if lo is None:
+    buckets = _cut_keys(df, key, max_buckets)
+    # A chunk must hold the history of the next one, even where its first bucket is a large one.
+    rows_per_chunk = max(chunk_rows, 2 * (history + lookahead + buckets.most_rows))
+    if buckets.rows <= rows_per_chunk:
         return None, None
-    width = _bucket_width(int(lo), int(hi), max_buckets)
-    # A bucket of unique keys holds at most `width` rows; the outer ones hold their share of all
-    # rows, give or take the error of the approximate range.
-    bucket_rows = max(width, math.ceil(2 * EDGE_SHARE * n) + 1)
-    rows_per_chunk = max(chunk_rows, 4 * (history + lookahead + bucket_rows))
-    bucket = _bucket_expr(key, int(lo), int(hi), width)
+    bucket = buckets.number
 
     counts = df.select(bucket.alias("bucket")).groupBy("bucket").agg(F.count(F.lit(1)).alias("cnt"))
     in_order = Window.orderBy("bucket")
@@ -129,10 +140,10 @@ def over_series(df: DataFrame, key: str, build: Callable[[DataFrame, Window], Da
     routes, bucket = chunk_routing(df, key, history, lookahead, chunk_rows, max_buckets)
     window = Window.partitionBy(CHUNK).orderBy(key)
     if routes is None:
-        empty = df.withColumn(CHUNK, F.lit(0).cast("bigint")).withColumn(HOME, F.lit(True))
+        whole = df.withColumn(CHUNK, F.lit(0).cast("bigint")).withColumn(HOME, F.lit(True))
         if with_position:
-            empty = empty.withColumn(POSITION, F.lit(0).cast("bigint"))
-        return build(empty, window).drop(CHUNK, HOME, POSITION)
+            whole = whole.withColumn(POSITION, (F.row_number().over(window) - 1).cast("bigint"))
+        return build(whole, window).drop(CHUNK, HOME, POSITION)
 
     cols = df.columns
     routed = (df.withColumn("_bucket", bucket)
@@ -158,17 +169,17 @@ def with_row_position(df: DataFrame, key: str, group: str | None = None,
     broadcast table of bucket counts whose size is bounded by `max_buckets`
     per group.
     """
-    lo, hi, n = _key_stats(df, key)
-    if lo is None:
-        return df.withColumn(name, F.lit(0).cast("bigint"))
     groups = [group] if group else []
-    width = _bucket_width(int(lo), int(hi), max_buckets)
-    framed = df.withColumn("_bucket", _bucket_expr(key, int(lo), int(hi), width))
+    order = [key, *([tiebreak] if tiebreak else [])]
+    buckets = _cut_keys(df, key, max_buckets)
+    if buckets.rows <= chunk_rows:
+        return df.withColumn(name, (F.row_number().over(Window.partitionBy(*groups).orderBy(*order)) - 1).cast("bigint"))
+    framed = df.withColumn("_bucket", buckets.number)
     counts = framed.groupBy(*groups, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
     running = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select(*groups, "_bucket",
                            F.coalesce(F.sum("_cnt").over(running), F.lit(0)).alias("_start"))
-    in_bucket = Window.partitionBy(*groups, "_bucket").orderBy(key, *([tiebreak] if tiebreak else []))
+    in_bucket = Window.partitionBy(*groups, "_bucket").orderBy(*order)
     return (framed.join(F.broadcast(starts), [*groups, "_bucket"])
             .withColumn(name, (F.col("_start") + F.row_number().over(in_bucket) - 1).cast("bigint"))
             .drop("_bucket", "_start"))
@@ -184,11 +195,11 @@ def max_of_earlier_rows(df: DataFrame, key: str, value: str, name: str,
     on the small bucket table (at most `max_buckets` rows) and broadcast, and a
     running maximum inside each bucket, partitioned by bucket.
     """
-    lo, hi, n = _key_stats(df, key)
-    if lo is None:
-        return df.withColumn(name, F.lit(None).cast(df.schema[value].dataType))
-    width = _bucket_width(int(lo), int(hi), max_buckets)
-    framed = df.withColumn("_bucket", _bucket_expr(key, int(lo), int(hi), width))
+    buckets = _cut_keys(df, key, max_buckets)
+    before = Window.orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    if buckets.rows <= chunk_rows:
+        return df.withColumn(name, F.max(value).over(before))
+    framed = df.withColumn("_bucket", buckets.number)
     per_bucket = framed.groupBy("_bucket").agg(F.max(value).alias("_bucket_max"))
     earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_bucket.select("_bucket", F.max("_bucket_max").over(earlier).alias("_prefix_max"))

@@ -51,6 +51,17 @@ def test_over_series_matches_global_window(spark, chunk_rows, max_buckets):
     _same(chunked, expected)
 
 
+def test_stray_keys_leave_chunks_even(spark):
+    # Made-up keys: 20,000 consecutive ones, and 1 % far away on either side.
+    strays = [i * 10 ** 12 for i in range(-100, 101) if i]
+    df = spark.range(1_000_000, 1_020_000).union(spark.createDataFrame([(k,) for k in strays], "id bigint"))
+    chunks = over_series(df, "id", lambda frame, w: frame.withColumn("chunk", F.col("_chunk")).withColumn(
+        "before", F.lag("id").over(w)), history=1, chunk_rows=1000)
+    sizes = [row["count"] for row in chunks.groupBy("chunk").count().collect()]
+    assert len(sizes) >= 15 and max(sizes) <= 2000
+    _same(chunks.select("id", "before"), df.withColumn("before", F.lag("id").over(Window.orderBy("id"))))
+
+
 @pytest.mark.parametrize("chunk_rows", [10, 10_000])
 def test_row_position_and_prior_maximum(spark, chunk_rows):
     df = _series(spark)
