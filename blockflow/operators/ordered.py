@@ -207,3 +207,14 @@ def max_of_earlier_rows(df: DataFrame, key: str, value: str, name: str,
     return (framed.join(F.broadcast(prefix), "_bucket")
             .withColumn(name, F.greatest(F.col("_prefix_max"), F.max(value).over(inside)))
             .drop("_bucket", "_prefix_max"))
+
+
+def with_run_start(df: DataFrame, key: str, starts: str, name: str, chunk_rows: int = DEFAULT_CHUNK_ROWS,
+                   max_buckets: int = DEFAULT_MAX_BUCKETS) -> DataFrame:
+    """Adds `name`: the key of the latest row, up to and including each, for which the column `starts` is true.
+
+    Rows between two starts thus share a value, however many chunks they cross. The first row must be a start.
+    """
+    marked = df.withColumn("_start", F.when(F.col(starts), F.col(key)))
+    earlier = max_of_earlier_rows(marked, key, "_start", "_earlier", chunk_rows, max_buckets)
+    return earlier.withColumn(name, F.coalesce("_start", "_earlier")).drop("_start", "_earlier")

@@ -8,6 +8,8 @@ sees at run time.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,23 +21,23 @@ def normalized(c: str) -> F.Column:
     return F.lower(F.trim(F.col(c)))
 
 
-def verify_next_block(requests: DataFrame, blocks: DataFrame) -> DataFrame:
+def verify_next_block(requests: DataFrame, blocks: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each request settled against block number + 1 (not the next stored row).
 
     Equal gas counts as `lower`. Without a successor (or a request block) the
     result is `pending`; a known outcome is `matched` or `mismatched`; anything
-    else (unknown direction, missing gas) is `invalid`.
+    else (unknown direction, missing gas) is `invalid`. Columns in `keep` are carried over.
     """
     successors = blocks.select(F.col("block_number").alias("next_block_number"),
                                F.col("gas_used").alias("next_gas_used"))
-    req = requests.select("request_id", "block_number", F.col("gas_used").alias("request_gas"),
+    req = requests.select("request_id", *keep, "block_number", F.col("gas_used").alias("request_gas"),
                           normalized("predicted_direction").alias("predicted"))
     joined = req.join(successors, F.col("next_block_number") == F.col("block_number") + 1, "left")
     found = F.col("next_block_number").isNotNull()
     actual = F.when(found & F.col("request_gas").isNotNull(),
                     F.when(F.col("next_gas_used") > F.col("request_gas"), F.lit("higher"))
                     .otherwise(F.lit("lower")))
-    settled = joined.select("request_id", "next_block_number", "next_gas_used", "predicted",
+    settled = joined.select("request_id", *keep, "next_block_number", "next_gas_used", "predicted",
                             actual.alias("actual_direction"))
     match = F.when(F.col("actual_direction").isNotNull() & F.col("predicted").isin(DIRECTIONS),
                    F.col("predicted") == F.col("actual_direction"))
@@ -44,7 +46,7 @@ def verify_next_block(requests: DataFrame, blocks: DataFrame) -> DataFrame:
                .when(~F.col("match"), F.lit("mismatched"))
                .otherwise(F.lit("invalid")))
     return (settled.withColumn("match", match)
-            .select("request_id", "next_block_number", "next_gas_used", "actual_direction", "match",
+            .select("request_id", *keep, "next_block_number", "next_gas_used", "actual_direction", "match",
                     message.alias("message")))
 
 

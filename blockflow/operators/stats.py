@@ -225,14 +225,14 @@ def hourly_congestion_profile(engineered: DataFrame) -> DataFrame:
                  F.avg("base_fee_gwei").alias("avg_base_fee_gwei")))
 
 
-def _utc_day(ts: str) -> Column:
+def utc_day(ts: str) -> Column:
     return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds(ts) / 86_400).cast("int"))
 
 
 def daily_fee_summary(cleaned: DataFrame) -> DataFrame:
     """Per UTC day: blocks, gas, burnt fees, rewards, mean base fee and block range."""
     return (cleaned.where(F.col("block_datetime_utc").isNotNull())
-            .groupBy(_utc_day("block_datetime_utc").alias("day"))
+            .groupBy(utc_day("block_datetime_utc").alias("day"))
             .agg(F.count(F.lit(1)).alias("blocks"),
                  F.sum("gas_used").alias("total_gas_used"),
                  F.sum("burnt_fees_eth").alias("total_burnt_eth"),
