@@ -5,7 +5,8 @@ hashes are taken and dealt to eight orders; in each order the nodes are sorted b
 that agree on many leading hashes stand together there, however many others agree on the first few:
 sorting looks as deep into the hashes as each region needs. Each node is compared with its next
 neighbours in every order. Pairs whose signatures agree often enough are confirmed on their full sets,
-and confirmed links are joined into components.
+and confirmed links are joined into components. The closest neighbours come first: they connect most of
+a group of copies, so that of its many other pairs only those between components are left to confirm.
 
 Where more nodes share a leading hash than are compared, as in a large family of texts made from one
 template, near copies can stand too far apart. Such nodes are joined once more, on their rarest
@@ -66,7 +67,9 @@ def _grouped(documents: DataFrame, least_percent: int) -> DataFrame:
     compared = stage_table(_neighbours(nodes, least_percent), "candidate-pairs")
     candidates, crowded = compared.where("b IS NOT NULL"), compared.where("b IS NULL").select(F.col("a").alias("node"))
     sets = _full_sets(compared, nodes, documents)
-    links = stage_table(_confirmed(candidates, sets, least_percent), "links")
+    links = stage_table(_confirmed(candidates.where("closest"), sets, least_percent), "links")
+    apart = stage_table(_between_components(candidates.where("NOT closest"), connected_components(links)), "other-pairs")
+    links = stage_table(links.union(_confirmed(apart, sets, least_percent)), "links")
     labels = connected_components(links)
     far = stage_table(_confirmed(_sharing_rare_shingles(sets.join(crowded, "node"), labels, least_percent), sets,
                                  least_percent), "far-links")
@@ -126,9 +129,17 @@ def connected_components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _between_components(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The pairs (a, b) that are not in one component yet."""
+    for end in ("a", "b"):
+        pairs = pairs.join(labels.select(F.col("node").alias(end), F.col("component").alias(f"{end}_component")), end, "left")
+    return pairs.where("a_component IS NULL OR b_component IS NULL OR a_component != b_component").select("a", "b")
+
+
 def _neighbours(nodes: DataFrame, least_percent: int) -> DataFrame:
     """Pairs (a, b) of nodes near each other in some order whose signatures agree often enough.
 
+    `closest` tells whether one follows the other directly in some order.
     A row without b names a node that was not compared with all that share its first hash in some order.
     """
     orders = F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1)))
@@ -160,7 +171,8 @@ def _neighbours(nodes: DataFrame, least_percent: int) -> DataFrame:
             run = _first_hashes(kept)
             yield _alone(kept, np.flatnonzero(run == run[-1]))
 
-    return ordered.mapInArrow(compare, "a binary, b binary").distinct()
+    return ordered.mapInArrow(compare, "a binary, b binary, closest boolean").groupBy("a", "b").agg(
+        F.max("closest").alias("closest"))
 
 
 def _first_hashes(rows: pa.Table) -> np.ndarray:
@@ -171,7 +183,8 @@ def _first_hashes(rows: pa.Table) -> np.ndarray:
 
 def _alone(rows: pa.Table, places: np.ndarray) -> pa.RecordBatch:
     nodes = rows["node"].combine_chunks().take(pa.array(places.astype(np.int64)))
-    return pa.RecordBatch.from_arrays([nodes.cast(pa.binary()), pa.nulls(len(nodes), pa.binary())], ["a", "b"])
+    return pa.RecordBatch.from_arrays([nodes.cast(pa.binary()), pa.nulls(len(nodes), pa.binary()),
+                                       pa.nulls(len(nodes), pa.bool_())], ["a", "b", "closest"])
 
 
 def _compared(rows: pa.Table, before: int, least_percent: int) -> Iterator[pa.RecordBatch]:
@@ -189,19 +202,21 @@ def _compared(rows: pa.Table, before: int, least_percent: int) -> Iterator[pa.Re
         first, second = nodes.take(pa.array(first[agree])), nodes.take(pa.array(second[agree]))
         pairs = [(a, b) if a < b else (b, a) for a, b in zip(first.to_pylist(), second.to_pylist())]
         if pairs:
-            yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.binary()) for i in (0, 1)], ["a", "b"])
+            yield pa.RecordBatch.from_arrays([*[pa.array([p[i] for p in pairs], pa.binary()) for i in (0, 1)],
+                                              pa.array([distance == 1] * len(pairs))], ["a", "b", "closest"])
 
 
 def _full_sets(compared: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataFrame:
     """(node, set) with all shingles of each node that is named in `compared`."""
     wanted = stage_table(
         compared.select(F.col("a").alias("node")).union(compared.select("b")).distinct()
-        .join(nodes.select("node", "row.doc_id", "row.text_hash"), "node"), "compared-documents")
+        .join(nodes.select("node", "row.text_hash"), "node"), "compared-documents")
     text_hash = F.xxhash64("text")
-    sets = (documents.select("doc_id", text_hash.alias("text_hash"),
-                             _shingles(key_bitmap(wanted.select("text_hash")))(text_hash, F.col("text")).alias("set"))
-            .where(F.col("set").isNotNull()))
-    return stage_table(join_rows(sets, wanted, ROW).select("node", "set").dropDuplicates(["node"]), "compared-sets")
+    sets = documents.select(text_hash.alias("text_hash"), _shingles(key_bitmap(wanted.select("text_hash")))(
+        text_hash, F.col("text")).alias("set")).where(F.col("set").isNotNull())
+    # Copies of a text have one set, and most of them are folded before anything is shuffled.
+    return stage_table(sets.groupBy("text_hash").agg(F.any_value("set").alias("set")).join(wanted, "text_hash")
+                       .select("node", "set"), "compared-sets")
 
 
 def _confirmed(candidates: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
