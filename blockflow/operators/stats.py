@@ -7,11 +7,16 @@ phases; thinning uses exact series positions from `ordered.with_row_position`.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blockflow.operators.ordered import over_series, with_row_position
 from blockflow.operators.quantiles import exact_quantiles, unpivot_columns
+from blockflow.schemas import MODEL_INPUTS
 
 # Metrics summarised by `describe_metrics`.
 DESCRIBED_METRICS = ["txn_count", "gas_used", "base_fee_gwei", "congestion_ratio"]
@@ -32,10 +37,8 @@ CORRELATION_METRICS = [
 MIN_CORRELATION_PAIRS = 3
 TOP_PAIRS = 5
 SCREENING_TARGET = "target_next_congestion_ratio"
-# Name fragments and names that are identifiers, provenance or targets, not screening candidates.
-SCREENING_EXCLUDED_FRAGMENTS = ["target_", "source_", "fee_recipient", "age_raw", "block_datetime"]
-SCREENING_EXCLUDED_COLUMNS = ["block_number", "slot", "block_timestamp_unix", "source_page", "source_row",
-                              "congestion_level"]
+# Share of a column's sum of squares below which its variance is taken for rounding.
+CONSTANT_SHARE = 1e-13
 
 
 def _finite(c: str) -> Column:
@@ -113,27 +116,45 @@ def spike_points(engineered: DataFrame, max_points: int = SPIKE_MAX_POINTS) -> D
     return thin_series(high, max_points)
 
 
-def _pair_stats(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
-    """Complete-pair count and centred sums for every pair, one row per pair.
+def _pair_stats(df: DataFrame, columns: list[str], others: list[str]) -> DataFrame:
+    """Complete-pair count and centred sums for every pair of `columns` and `others`; nulls are missing.
 
-    Each row is unpivoted into one (pair, x, y) entry per pair and grouped by pair,
-    so the work per input row is the same as one wide aggregate over all pairs, but
-    the generated code stays small and the partial aggregates (one per pair and
-    task) are all that is shuffled. Pairs without any complete row get count 0.
+    Rows stay as they are: each task multiplies matrices of values, with zeros and a mask for missing ones,
+    and returns one row per pair. Values are taken relative to the column's median, so that large
+    numbers lose no digits and constant columns have no variance at all.
     """
-    entries = F.array(*[F.struct(F.lit(i).alias("i"), F.col(a).cast("double").alias("x"),
-                                 F.col(b).cast("double").alias("y")) for i, (a, b) in enumerate(pairs)])
-    long = df.select(F.explode(entries).alias("_e")).select("_e.*")
-    stats = long.groupBy("i").agg(F.regr_count("y", "x").alias("pairs"), F.regr_sxx("y", "x").alias("sxx"),
-                                  F.regr_syy("y", "x").alias("syy"), F.regr_sxy("y", "x").alias("sxy"))
-    # The pair list is fixed by the caller (tens of entries), so it is a constant-size table.
-    ids = df.sparkSession.range(len(pairs)).select(F.col("id").cast("int").alias("i"))
-    names_a = F.array(*[F.lit(a) for a, _ in pairs])
-    names_b = F.array(*[F.lit(b) for _, b in pairs])
-    return (ids.join(stats, "i", "left")
-            .select(F.element_at(names_a, F.col("i") + 1).alias("col_a"),
-                    F.element_at(names_b, F.col("i") + 1).alias("col_b"),
-                    F.coalesce("pairs", F.lit(0)).alias("pairs"), "sxx", "syy", "sxy"))
+    names = list(dict.fromkeys(columns + others))
+    middles = df.agg(*[F.percentile_approx(c, 0.5).alias(c) for c in names]).first()
+    middle = np.array([middles[c] or 0.0 for c in names], dtype=float)
+    left, right = [names.index(c) for c in columns], [names.index(c) for c in others]
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((6, len(left), len(right)))
+        for batch in batches:
+            values = np.column_stack([column.to_numpy(zero_copy_only=False).astype(float) for column in batch.columns])
+            known = ~np.isnan(values)
+            values, known = np.where(known, values - middle, 0.0), known.astype(float)
+            x, y, in_x, in_y = values[:, left], values[:, right], known[:, left], known[:, right]
+            total += [in_x.T @ in_y, x.T @ in_y, in_x.T @ y, (x * x).T @ in_y, in_x.T @ (y * y), x.T @ y]
+        a, b = np.indices(total.shape[1:]).reshape(2, -1)
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), *[pa.array(t.ravel()) for t in total]],
+                                         names=["a", "b", "n", "x", "y", "xx", "yy", "xy"])
+
+    sums = df.select(*[F.col(c).cast("double") for c in names]).mapInArrow(
+        multiply, "a long, b long, n double, x double, y double, xx double, yy double, xy double")
+    total = sums.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ("n", "x", "y", "xx", "yy", "xy")])
+
+    rows = F.nullif(F.col("n"), F.lit(0.0))
+
+    def spread(squares: str, of: str) -> Column:
+        around = F.col(squares) - F.col(of) * F.col(of) / rows
+        # What rounding leaves of a column that is constant over the complete pairs is no variance.
+        return F.when(around > F.col(squares) * CONSTANT_SHARE, around).otherwise(0.0)
+
+    return total.select(
+        F.get(F.lit(columns), F.col("a").cast("int")).alias("col_a"), F.get(F.lit(others), F.col("b").cast("int")).alias("col_b"),
+        F.col("n").alias("pairs"), spread("xx", "x").alias("sxx"), spread("yy", "y").alias("syy"),
+        (F.col("xy") - F.col("x") * F.col("y") / rows).alias("sxy"))
 
 
 def _pearson(min_pairs: int = MIN_CORRELATION_PAIRS) -> Column:
@@ -144,12 +165,8 @@ def _pearson(min_pairs: int = MIN_CORRELATION_PAIRS) -> Column:
 def correlation_matrix(engineered: DataFrame, columns: list[str] = CORRELATION_METRICS) -> DataFrame:
     """Pearson r for every ordered pair on pairwise-complete rows; symmetric by construction."""
     finite = engineered.select(*[_finite(c).alias(c) for c in columns])
-    unordered = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
-    stats = _pair_stats(finite, unordered).select("col_a", "col_b", F.col("pairs").cast("bigint"),
-                                                  _pearson().alias("r"))
-    mirrored = stats.where(F.col("col_a") != F.col("col_b")).select(
-        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "pairs", "r")
-    return stats.unionByName(mirrored)
+    stats = _pair_stats(finite, columns, columns)
+    return stats.select("col_a", "col_b", F.col("pairs").cast("bigint"), _pearson().alias("r"))
 
 
 def top_correlated_pairs(matrix: DataFrame, columns: list[str] = CORRELATION_METRICS,
@@ -167,18 +184,11 @@ def top_correlated_pairs(matrix: DataFrame, columns: list[str] = CORRELATION_MET
         "col_a", "col_b", "r")
 
 
-def screening_candidates(columns: list[str]) -> list[str]:
-    """Engineered columns that may be screened against the next block's congestion."""
-    return [c for c in columns
-            if c != SCREENING_TARGET and c not in SCREENING_EXCLUDED_COLUMNS
-            and not any(f in c for f in SCREENING_EXCLUDED_FRAGMENTS)]
-
-
 def feature_screening(engineered: DataFrame) -> DataFrame:
     """Candidates ranked by |r| with the next block's congestion; undefined r dropped."""
-    candidates = screening_candidates(engineered.columns)
+    candidates = [c for c in engineered.columns if c in MODEL_INPUTS]
     finite = engineered.select(*[_finite(c).alias(c) for c in candidates + [SCREENING_TARGET]])
-    stats = _pair_stats(finite, [(c, SCREENING_TARGET) for c in candidates])
+    stats = _pair_stats(finite, candidates, [SCREENING_TARGET])
     order = F.array(*[F.lit(c) for c in candidates])
     return (stats.select(F.col("col_a").alias("feature"), _pearson().alias("r"),
                          F.col("pairs").cast("bigint").alias("rows_used"))
