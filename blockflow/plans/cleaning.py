@@ -75,11 +75,12 @@ def export_stage_csv(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def scan_stage_csv(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Exports the cleaned table as stage CSV and reads it back typed, as a later stage would.
+    """The stage CSV at `path` typed as later stages read it; without a path, one exported for the purpose.
 
     Columns are addressed by name (absent ones read as null), numbers are read
     from the whole value and floats keep the ten significant digits of the export.
     """
-    written = path or shared_dir(spark, "cleaned-csv")
-    write_stage_csv(cleaned_blocks(spark, data_dir), written, CLEANED_COLUMNS, order_by="block_number")
-    return C.coerce_stage_table(read_stage_csv(spark, written, CLEANED_COLUMNS), CLEANED_FIELDS)
+    if path is None:
+        path = shared_dir(spark, "cleaned-csv")
+        write_stage_csv(cleaned_blocks(spark, data_dir), path, CLEANED_COLUMNS, order_by="block_number")
+    return C.coerce_stage_table(read_stage_csv(spark, path, CLEANED_COLUMNS), CLEANED_FIELDS)

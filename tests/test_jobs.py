@@ -292,6 +292,16 @@ def test_stage_csv_reads_back_as_the_cleaned_table(spark, small_dir):
                 assert a == b, (c, a, b)
 
 
+def test_scan_reads_an_existing_stage_csv(spark, small_dir, tmp_path):
+    from blockflow.plans import cleaning
+
+    path = tmp_path / "stage.csv"
+    path.write_text("gas_used,block_number,base_fee_gwei\n\"1,000\",7000001,1.5\n,7000002,about 2\n")
+    rows = cleaning.scan_stage_csv(spark, small_dir, str(path)).orderBy("block_number").collect()
+    assert [(r["block_number"], r["gas_used"], r["base_fee_gwei"], r["slot"]) for r in rows] == [
+        (7000001, 1000, 1.5, None), (7000002, None, None, None)]
+
+
 @pytest.mark.parametrize("chunk_rows", [3, 1_000_000])
 def test_late_captures_against_brute_force(spark, chunk_rows):
     import datetime as dt
