@@ -12,6 +12,7 @@ import os
 import re
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,6 +67,8 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 
 # Stage tables written in this session, by (application, folder, name, input signature).
 _STAGED: dict[tuple, str] = {}
+# Folders of the tables that `stage_table` wrote.
+_WRITTEN: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def stage_table(df: DataFrame, name: str = "stage") -> DataFrame:
@@ -79,7 +82,22 @@ def stage_table(df: DataFrame, name: str = "stage") -> DataFrame:
     checkpoint folder the job stops: there is no place that all executors share.
     """
     spark = df.sparkSession
-    return spark.read.parquet(_store(df, _required_base(spark), name))
+    path = _store(df, _required_base(spark), name)
+    stored = spark.read.parquet(path)
+    _WRITTEN[stored] = path
+    return stored
+
+
+def drop_stages(*tables: DataFrame) -> None:
+    """Removes tables that `stage_table` returned, once nothing reads them any more.
+
+    Without this they stay until the application ends.
+    """
+    for table in tables:
+        path = _WRITTEN.pop(table, None)
+        if path:
+            file_system, folder = _file_system(table.sparkSession, path)
+            file_system.delete(folder, True)
 
 
 def _required_base(spark: SparkSession) -> str:
