@@ -7,6 +7,10 @@ sorting looks as deep into the hashes as each region needs. Each node is compare
 neighbours in every order. Pairs whose signatures agree often enough are confirmed on their full sets,
 and confirmed links are joined into components.
 
+Hashes alone can't tell texts made from one template from near copies. Each node therefore also has a
+sketch: every shingle flips one of its bits, so the bits in which two sketches differ show how many
+shingles the sets don't share. Only pairs that pass both tests are confirmed.
+
 Where more nodes share a leading hash than are compared, as in a large family of texts made from one
 template, near copies can stand too far apart. Such nodes are joined once more, on their rarest
 shingles: two sets that are similar enough share one of these.
@@ -24,12 +28,16 @@ from pyspark.sql import functions as F
 from blockflow.llm import text_arrays
 from blockflow.llm.bitmaps import key_bitmap, may_hold
 from blockflow.llm.rows import drop_repeats, join_rows, keep_rows
-from blockflow.session import stage_table
+from blockflow.session import drop_stages, stage_table
 
 SHINGLE_WORDS = 5
 LEAST_PERCENT = 80
 ORDERS, DEPTH = 8, 8
 NEIGHBOURS = 32
+# Two near copies share their first hash in at least this many orders, but for one pair in ten thousand.
+SHARED_ORDERS = 2
+SKETCH_WORDS = 8  # of 64 bits
+LEADING_BYTES = 2 * DEPTH + 2
 RARITY_BITS = 20
 ROW = ("doc_id", "text_hash")
 
@@ -54,7 +62,7 @@ def find_near_copies(documents: DataFrame, least_percent: int = LEAST_PERCENT) -
 
 def _grouped(documents: DataFrame, least_percent: int) -> DataFrame:
     """The near copies with `stays`, true for one doc_id and text of each component."""
-    signature = F.arrow_udf(_signatures, "struct<n_shingles:long,node:binary,hashes:binary>")
+    signature = F.arrow_udf(_signatures, "struct<n_shingles:long,node:binary,hashes:binary,sketch:array<long>>")
     signed = stage_table(
         documents.select("doc_id", F.xxhash64("text").alias("text_hash"), signature(F.col("text")).alias("signature"))
         .select(*ROW, "signature.*"), "signatures")
@@ -62,14 +70,19 @@ def _grouped(documents: DataFrame, least_percent: int) -> DataFrame:
     nodes = stage_table(
         signed.where("n_shingles > 0").groupBy("node")
         .agg(F.min(F.struct(F.isnull("doc_id").alias("no_id"), *ROW)).alias("row"), F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"),
-             F.any_value("n_shingles").alias("n_shingles"), F.any_value("hashes").alias("hashes")), "shingle-sets")
-    compared = stage_table(_neighbours(nodes, least_percent), "candidate-pairs")
-    candidates, crowded = compared.where("b IS NOT NULL"), compared.where("b IS NULL").select(F.col("a").alias("node"))
-    sets = _full_sets(compared, nodes, documents)
+             F.any_value("n_shingles").alias("n_shingles"), F.any_value("hashes").alias("hashes"),
+             F.any_value("sketch").alias("sketch")), "shingle-sets")
+    compared = stage_table(_neighbours(nodes, least_percent), "compared-neighbours")
+    candidates = compared.where("b IS NOT NULL").select("a", "b")
+    crowded = stage_table(compared.where("b IS NULL").groupBy(F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("orders"))
+                          .where(F.col("orders") >= SHARED_ORDERS).select("node"), "crowded")
+    sets = _full_sets(candidates.select(F.col("a").alias("node")).union(candidates.select("b")).union(crowded),
+                      nodes, documents)
     links = stage_table(_confirmed(candidates, sets, least_percent), "links")
     labels = connected_components(links)
-    far = stage_table(_confirmed(_sharing_rare_shingles(sets.join(crowded, "node"), labels, least_percent), sets,
+    far = stage_table(_confirmed(_sharing_rare_shingles(sets.join(crowded, "node"), nodes, labels, least_percent), sets,
                                  least_percent), "far-links")
+    drop_stages(compared, crowded, sets)
     if not far.isEmpty():
         labels = connected_components(links.union(far))
 
@@ -78,6 +91,7 @@ def _grouped(documents: DataFrame, least_percent: int) -> DataFrame:
                                                 F.sum("copies").alias("documents"))
     grouped = stage_table(members.select("node", "component").join(smallest.where("documents > 1"), "component")
                           .select("node", "component_id", "first"), "components")
+    drop_stages(nodes, links, far)
     # A text without shingles has no node; its own hash keeps such rows spread over the join.
     alone = F.unhex(F.md5(F.concat_ws(":", "doc_id", "text_hash")))
     is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
@@ -93,6 +107,18 @@ def least_agreement(least_percent: int) -> float:
     return share - 4 * (share * (1 - share) / (ORDERS * DEPTH)) ** 0.5
 
 
+def most_differing_bits(sizes, least_percent: int, exp=np.exp, sqrt=np.sqrt, least=np.minimum):
+    """Sketches of a pair at that similarity differ in more bits less than once in ten thousand.
+
+    `sizes` is the size of both sets together, in numpy or, with Spark's functions, as a column. As
+    many shingles as two sets don't share flip a bit each, and some of them flip one back.
+    """
+    bits = 64 * SKETCH_WORDS
+    unshared = sizes * ((100 - least_percent) / (100 + least_percent))
+    share = (1 - exp(unshared * (-2 / bits))) / 2
+    return least(unshared, share * bits + 4 * sqrt(share * (1 - share) * bits)) + 1e-6
+
+
 def drop_near_copies(documents: DataFrame, least_percent: int = LEAST_PERCENT) -> DataFrame:
     """One row of each component, one with the smallest doc_id, with the columns as they are."""
     def kept(rows: DataFrame) -> DataFrame:
@@ -121,22 +147,24 @@ def connected_components(links: DataFrame) -> DataFrame:
         named = labels.select(F.col("node").alias("component"), F.col("component").alias("named"))
         following = stage_table(nearest.join(named, "component")
                                 .select("node", "old", F.least("component", "named").alias("component")), "labels")
-        labels = following.select("node", "component")
+        drop_stages(labels)
         if following.where(F.col("old") != F.col("component")).isEmpty():
-            return labels
+            drop_stages(both)
+            return following.select("node", "component")
+        labels = following
 
 
 def _neighbours(nodes: DataFrame, least_percent: int) -> DataFrame:
-    """Pairs (a, b) of nodes near each other in some order whose signatures agree often enough.
+    """Pairs (a, b) of nodes near each other in some order whose signatures and sketches agree often enough.
 
-    A row without b names a node that was not compared with all that share its first hash in some order.
+    A row without b names a node and an order in which it was not compared with all that share its first hash.
     """
     orders = F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1)))
-    # Two bytes a hash to sort by; one of them is enough to compare.
-    leading = F.substring("hashes", F.col("order") * (2 * DEPTH) + 1, F.lit(2 * DEPTH))
-    marks = F.substring("hashes", 2 * ORDERS * DEPTH + 1, ORDERS * DEPTH)
-    ordered = (nodes.select("node", "n_shingles", "hashes", orders.alias("order"))
-               .select("order", leading.alias("leading"), "node", "n_shingles", marks.alias("marks"))
+    # Two bytes a hash to sort by, four of the first; one is enough to compare.
+    leading = F.substring("hashes", F.col("order") * LEADING_BYTES + 1, F.lit(LEADING_BYTES))
+    marks = F.substring("hashes", ORDERS * LEADING_BYTES + 1, ORDERS * DEPTH)
+    ordered = (nodes.select("node", "n_shingles", "hashes", "sketch", orders.alias("order"))
+               .select("order", leading.alias("leading"), "node", "n_shingles", marks.alias("marks"), "sketch")
                .repartitionByRange("order", "leading", "node").sortWithinPartitions("order", "leading", "node"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,24 +188,27 @@ def _neighbours(nodes: DataFrame, least_percent: int) -> DataFrame:
             run = _first_hashes(kept)
             yield _alone(kept, np.flatnonzero(run == run[-1]))
 
-    return ordered.mapInArrow(compare, "a binary, b binary").distinct()
+    return ordered.mapInArrow(compare, "a binary, b binary, order int").distinct()
 
 
 def _first_hashes(rows: pa.Table) -> np.ndarray:
     """Order and first hash of each row as one number."""
-    leading = np.frombuffer(b"".join(rows["leading"].to_pylist()), dtype=">u2").reshape(len(rows), DEPTH)
-    return rows["order"].to_numpy().astype(np.int64) << 16 | leading[:, 0]
+    first = np.frombuffer(b"".join(leading[:4] for leading in rows["leading"].to_pylist()), dtype=">u4")
+    return rows["order"].to_numpy().astype(np.int64) << 32 | first
 
 
 def _alone(rows: pa.Table, places: np.ndarray) -> pa.RecordBatch:
-    nodes = rows["node"].combine_chunks().take(pa.array(places.astype(np.int64)))
-    return pa.RecordBatch.from_arrays([nodes.cast(pa.binary()), pa.nulls(len(nodes), pa.binary())], ["a", "b"])
+    places = pa.array(places.astype(np.int64))
+    nodes, orders = (rows[name].combine_chunks().take(places) for name in ("node", "order"))
+    return pa.RecordBatch.from_arrays([nodes.cast(pa.binary()), pa.nulls(len(nodes), pa.binary()), orders.cast(pa.int32())],
+                                      ["a", "b", "order"])
 
 
 def _compared(rows: pa.Table, before: int, least_percent: int) -> Iterator[pa.RecordBatch]:
     """Pairs among sorted rows of which the second is new, that is from row `before` on."""
     order, size = rows["order"].to_numpy(), rows["n_shingles"].to_numpy()
     marks = np.frombuffer(b"".join(rows["marks"].to_pylist()), dtype=np.uint8).reshape(len(rows), ORDERS * DEPTH)
+    sketches = rows["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(rows), SKETCH_WORDS)
     nodes = rows["node"].combine_chunks()
     for distance in range(1, NEIGHBOURS + 1):
         second = np.arange(max(before, distance), len(rows))
@@ -185,23 +216,28 @@ def _compared(rows: pa.Table, before: int, least_percent: int) -> Iterator[pa.Re
         close = (order[first] == order[second]) & (100 * np.minimum(size[first], size[second])
                                                    >= least_percent * np.maximum(size[first], size[second]))
         first, second = first[close], second[close]
+        differing = np.bitwise_count(sketches[first] ^ sketches[second]).sum(axis=1)
+        agree = differing <= most_differing_bits(size[first] + size[second], least_percent)
+        first, second = first[agree], second[agree]
         agree = (marks[first] == marks[second]).mean(axis=1) >= least_agreement(least_percent)
         first, second = nodes.take(pa.array(first[agree])), nodes.take(pa.array(second[agree]))
         pairs = [(a, b) if a < b else (b, a) for a, b in zip(first.to_pylist(), second.to_pylist())]
         if pairs:
-            yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.binary()) for i in (0, 1)], ["a", "b"])
+            yield pa.RecordBatch.from_arrays([*(pa.array([p[i] for p in pairs], pa.binary()) for i in (0, 1)),
+                                              pa.nulls(len(pairs), pa.int32())], ["a", "b", "order"])
 
 
-def _full_sets(compared: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataFrame:
-    """(node, set) with all shingles of each node that is named in `compared`."""
+def _full_sets(named: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataFrame:
+    """(node, set) with all shingles of each node in `named`."""
     wanted = stage_table(
-        compared.select(F.col("a").alias("node")).union(compared.select("b")).distinct()
-        .join(nodes.select("node", "row.doc_id", "row.text_hash"), "node"), "compared-documents")
+        named.distinct().join(nodes.select("node", "row.doc_id", "row.text_hash"), "node"), "compared-documents")
     text_hash = F.xxhash64("text")
     sets = (documents.select("doc_id", text_hash.alias("text_hash"),
                              _shingles(key_bitmap(wanted.select("text_hash")))(text_hash, F.col("text")).alias("set"))
             .where(F.col("set").isNotNull()))
-    return stage_table(join_rows(sets, wanted, ROW).select("node", "set").dropDuplicates(["node"]), "compared-sets")
+    found = stage_table(join_rows(sets, wanted, ROW).select("node", "set").dropDuplicates(["node"]), "compared-sets")
+    drop_stages(wanted)
+    return found
 
 
 def _confirmed(candidates: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
@@ -213,7 +249,7 @@ def _confirmed(candidates: DataFrame, sets: DataFrame, least_percent: int) -> Da
             .select("a", "b"))
 
 
-def _sharing_rare_shingles(sets: DataFrame, labels: DataFrame, least_percent: int) -> DataFrame:
+def _sharing_rare_shingles(sets: DataFrame, nodes: DataFrame, labels: DataFrame, least_percent: int) -> DataFrame:
     """All pairs (a, b) of these sets that can be similar enough and are in different components.
 
     With the shingles of every set in one common order, the first that two sets share stands early in
@@ -230,14 +266,20 @@ def _sharing_rare_shingles(sets: DataFrame, labels: DataFrame, least_percent: in
     largest = (places.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("sets"))
                .groupBy("shingle").agg(F.max_by("component", "sets").alias("largest"), F.count(F.lit(1)).alias("components"))
                .where("components > 1").select("shingle", "largest"))
-    shared = stage_table(places.join(largest, "shingle"), "shared-shingles")
+    shared = stage_table(places.join(largest, "shingle").join(nodes.select("node", "sketch"), "node"), "shared-shingles")
     one, other = shared.where("component != largest").alias("one"), shared.alias("other")
     left = F.least(F.col("one.size") - F.col("one.place"), F.col("other.size") - F.col("other.place"))
-    return (one.join(other, (F.col("one.shingle") == F.col("other.shingle"))
-                     & (F.col("one.component") != F.col("other.component"))
-                     & ((100 + least_percent) * left >= least_percent * (F.col("one.size") + F.col("other.size"))))
-            .select(F.least("one.node", "other.node").alias("a"), F.greatest("one.node", "other.node").alias("b"))
-            .distinct())
+    differing = sum((F.bit_count(F.col("one.sketch")[i].bitwiseXOR(F.col("other.sketch")[i])) for i in range(SKETCH_WORDS)),
+                    F.lit(0))
+    most = most_differing_bits(F.col("one.size") + F.col("other.size"), least_percent, F.exp, F.sqrt, F.least)
+    pairs = stage_table(
+        one.join(other, (F.col("one.shingle") == F.col("other.shingle"))
+                 & (F.col("one.component") != F.col("other.component")) & (differing <= most)
+                 & ((100 + least_percent) * left >= least_percent * (F.col("one.size") + F.col("other.size"))))
+        .select(F.least("one.node", "other.node").alias("a"), F.greatest("one.node", "other.node").alias("b"))
+        .distinct(), "far-candidates")
+    drop_stages(places, shared)
+    return pairs
 
 
 def _rarity(sets: DataFrame) -> np.ndarray:
@@ -275,9 +317,9 @@ def _rare_shingles(rarity: np.ndarray, least_percent: int):
 
 
 def _signatures(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """Set size, a 128-bit key of the set, and its minimum hashes: two bytes of each, then one more of each."""
+    """Set size, a 128-bit key of the set, its minimum hashes (those to sort by, then a byte of each) and its sketch."""
     for texts in batches:
-        sizes, keys, hashes = [], [], []
+        sizes, keys, hashes, sketches = [], [], [], []
         for _, data, offsets in text_arrays.slices(texts):
             values, bounds = _shingle_sets(data, offsets)
             size = np.diff(bounds)
@@ -287,15 +329,35 @@ def _signatures(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for i, (flip, factor) in enumerate(zip(_FLIPS, _FACTORS) if len(filled) else ()):
                 least[:, i] = np.minimum.reduceat((values ^ flip) * factor, bounds[:-1][filled])
             least = text_arrays.mix(least)
-            marks = np.concatenate([(least >> np.uint64(48)).astype(">u2").view(np.uint8).reshape(len(filled), -1),
-                                    least.astype(np.uint8)], axis=1)
+            by_order = least.reshape(len(filled), ORDERS, DEPTH)
+            leading = np.concatenate([_bytes(by_order[:, :, :1] >> np.uint64(32), ">u4"),
+                                      _bytes(by_order[:, :, 1:] >> np.uint64(48), ">u2")], axis=2)
+            marks = np.concatenate([leading.reshape(len(filled), -1), least.astype(np.uint8)], axis=1)
+            sketch = _sketches(values, bounds[:-1][filled])
             sizes.append(size)
             of_text = dict(zip(filled.tolist(), range(len(filled))))
             keys += [key[i].tobytes() if i in of_text else None for i in range(len(size))]
             hashes += [marks[of_text[i]].tobytes() if i in of_text else None for i in range(len(size))]
+            sketches += [sketch[of_text[i]] if i in of_text else None for i in range(len(size))]
         sizes = np.concatenate(sizes) if sizes else np.empty(0, dtype=np.int64)
         yield pa.StructArray.from_arrays([pa.array(sizes.astype(np.int64)), pa.array(keys, pa.binary()),
-                                          pa.array(hashes, pa.binary())], names=["n_shingles", "node", "hashes"])
+                                          pa.array(hashes, pa.binary()), pa.array(sketches, pa.list_(pa.int64()))],
+                                         names=["n_shingles", "node", "hashes", "sketch"])
+
+
+def _bytes(values: np.ndarray, kind: str) -> np.ndarray:
+    """The last axis of `values` as bytes of numbers of that kind."""
+    return np.ascontiguousarray(values.astype(kind)).view(np.uint8)
+
+
+def _sketches(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Bits that are set where an odd number of a set's shingles fall."""
+    sketch = np.zeros((len(starts), SKETCH_WORDS), dtype=np.uint64)
+    place = text_arrays.mix(values + np.uint64(3 << 52)) % np.uint64(64 * SKETCH_WORDS)
+    bit = np.uint64(1) << (place & np.uint64(63))
+    for word in range(SKETCH_WORDS if len(starts) else 0):
+        sketch[:, word] = np.bitwise_xor.reduceat(np.where(place >> np.uint64(6) == word, bit, np.uint64(0)), starts)
+    return sketch.view(np.int64)
 
 
 def _shingles(wanted: np.ndarray):
