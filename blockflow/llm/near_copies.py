@@ -133,25 +133,31 @@ def drop_near_copies(documents: DataFrame, least_percent: int = LEAST_PERCENT) -
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node in links (a, b); the component is its smallest node.
 
-    Each round gives every node the smallest label among itself and its neighbours, then the label
-    of the node that this label names, which halves the way that labels still have to go.
+    Each round merges every node into the smallest among itself and its neighbours, and goes on with the
+    links between merged nodes, so a group in which all are linked is done after one or two. In long
+    chains at least half the nodes go in a round, unless the order of names follows the chain.
     """
-    both = stage_table(links.select("a", "b").union(links.select("b", "a")), "link-ends")
-    labels = stage_table(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least"))
-                         .select("node", F.least("node", "least").alias("component")), "labels")
+    labels = None
     while True:
-        near = (both.join(labels, both["b"] == labels["node"]).groupBy("a")
-                .agg(F.min("component").alias("near")))
-        nearest = labels.join(near, F.col("node") == F.col("a")).select(
-            "node", F.col("component").alias("old"), F.least("component", "near").alias("component"))
-        named = labels.select(F.col("node").alias("component"), F.col("component").alias("named"))
-        following = stage_table(nearest.join(named, "component")
-                                .select("node", "old", F.least("component", "named").alias("component")), "labels")
-        drop_stages(labels)
-        if following.where(F.col("old") != F.col("component")).isEmpty():
-            drop_stages(both)
-            return following.select("node", "component")
-        labels = following
+        both = links.select("a", "b").union(links.select("b", "a"))
+        merged = stage_table(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least"))
+                             .select("node", F.least("node", "least").alias("into")), "merged-nodes")
+        between = links.select("a", "b")
+        for end in ("a", "b"):
+            between = (between.join(merged.withColumnsRenamed({"node": end, "into": f"into_{end}"}), end)
+                       .drop(end).withColumnRenamed(f"into_{end}", end))
+        following = stage_table(between.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+                                .distinct(), "links-between")
+        if labels is None:
+            labels = merged.withColumnRenamed("into", "component")
+        else:
+            before = labels
+            labels = stage_table(labels.join(merged.withColumnRenamed("node", "component"), "component", "left")
+                                 .select("node", F.coalesce("into", "component").alias("component")), "labels")
+            drop_stages(before, merged, links)
+        if following.isEmpty():
+            return labels
+        links = following
 
 
 def _neighbours(nodes: DataFrame, least_percent: int) -> DataFrame:
