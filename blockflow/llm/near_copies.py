@@ -80,9 +80,11 @@ def _grouped(documents: DataFrame, least_percent: int) -> DataFrame:
                       nodes, documents)
     links = stage_table(_confirmed(candidates, sets, least_percent), "links")
     labels = connected_components(links)
-    far = stage_table(_confirmed(_sharing_rare_shingles(sets.join(crowded, "node"), nodes, labels, least_percent), sets,
+    # Read twice, and in fewer and larger parts than the join has, so that counts of shingles add up early.
+    crowded_sets = stage_table(sets.join(crowded, "node"), "crowded-sets")
+    far = stage_table(_confirmed(_sharing_rare_shingles(crowded_sets, nodes, labels, least_percent), sets,
                                  least_percent), "far-links")
-    drop_stages(compared, crowded, sets)
+    drop_stages(compared, crowded, crowded_sets, sets)
     if not far.isEmpty():
         labels = connected_components(links.union(far))
 
