@@ -215,7 +215,8 @@ def leakage_columns(features: list[str]) -> list[str]:
 
 
 def save_bundle(path: str, models: dict[str, PipelineModel | ForestModel], features: list[str], spark,
-                trained_from: str | None = None, tuning: DataFrame | None = None) -> None:
+                trained_from: str | None = None, tuning: DataFrame | None = None,
+                target: str = "1 if the next block uses more gas than this one, else 0") -> None:
     """Saves each fitted pipeline and a record of what the models use, predict and were trained from.
 
     `tuning` (one row per setting searched) is stored beside them when given.
@@ -226,7 +227,7 @@ def save_bundle(path: str, models: dict[str, PipelineModel | ForestModel], featu
     for name, model in models.items():
         save_model(model, f"{path}/{name}", spark)
     record = {"features": features, "models": sorted(models), "trained_from": trained_from,
-              "target": "1 if the next block uses more gas than this one, else 0"}
+              "target": target}
     meta = spark.createDataFrame([(json.dumps(record),)], "meta string")
     meta.coalesce(1).write.mode("errorifexists").json(f"{path}/meta")
     if tuning is not None:

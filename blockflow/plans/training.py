@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockflow.operators import evaluation as E
+from blockflow.operators import forecast
 from blockflow.operators import training as M
 from blockflow.plans.features import engineered
-from blockflow.session import shared_dir, shared_folder, shared_stage
+from blockflow.session import shared_dir, shared_folder, shared_stage, stage_table
 from blockflow.sources.tables import input_signature, table_path
 
 
@@ -131,6 +132,26 @@ def train_direction_classifiers(spark: SparkSession, data_dir: str, output: str
     return E.metric_values(scored[0].unionByName(scored[1]))
 
 
+def train_congestion_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Trains both models to forecast a highly congested next block and returns their quality per split.
+
+    `output` gets the models with their feature order, all settings tried (`tuning`) and the scores of the
+    newest blocks (`test_scores`).
+    """
+    output = output or shared_dir(spark, "congestion-forecast")
+    blocks = engineered(spark, data_dir)
+    features = M.kept_features(M.feature_coverage(blocks, M.candidate_features(blocks.columns)))
+    rows = stage_table(forecast.congestion_rows(blocks, features), "forecast-rows")
+    models, tuning = forecast.fit_congestion_models(rows, features)
+    M.save_bundle(output, models, features, spark, trained_from=table_path(data_dir, "raw_blocks"), tuning=tuning,
+                  target="1 if the next block is highly congested, else 0")
+    first, second = (M.score(model, rows, name) for name, model in models.items())
+    scores = stage_table(first.unionByName(second), "forecast-scores")
+    scores.where(F.col("split") == "test").select("model", "block_number", "actual", "probability").write.parquet(
+        f"{output}/test_scores")
+    return forecast.forecast_quality(scores)
+
+
 def model_bundle_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saves and reloads the bundle; reloaded models must give the same probabilities."""
     pipelines, rows, features = train_models(spark, data_dir)
