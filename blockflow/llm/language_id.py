@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import functools
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -83,12 +83,13 @@ def predict_language(text: Column, samples: tuple[Sample, ...]) -> Column:
     return F.when(F.coalesce(_has_letters(text), F.lit(False)), found).otherwise(nothing)
 
 
-def drop_unidentified(documents: DataFrame, labelled: DataFrame) -> DataFrame:
-    """The documents in some known language, with their columns as they are."""
+def drop_unidentified(documents: DataFrame, labelled: DataFrame, languages: Sequence[str] | None = None) -> DataFrame:
+    """The documents in one of these languages, or in any known one, with their columns as they are."""
     samples = sample_languages(labelled)
 
     def identified(rows: DataFrame) -> DataFrame:
-        return rows.where(predict_language(F.col("text"), samples)["lang"] != UNDETERMINED)
+        found = predict_language(F.col("text"), samples)["lang"]
+        return rows.where(found != UNDETERMINED if languages is None else found.isin(list(languages)))
 
     return keep_rows(documents, ("text",), identified)
 

@@ -56,3 +56,15 @@ def test_copies_take_no_sample_text_from_their_language(spark):
     copies = spark.range(30_000).select(F.lit("a").alias("lang"), F.lit("one text again and again").alias("text"))
     found, = sample_languages(different.union(copies), sample_bytes=20_000)
     assert len(found.text) == 20_000
+
+
+def test_only_documents_in_the_named_languages_stay(spark):
+    # Two made-up languages that share no words.
+    rows = [(i, f"{word} " * 20 + str(i), lang) for i in range(6)
+            for lang, word in (("aa", "tamoru seniva"), ("bb", "grukh blyst"))] + [(9, "12 34", None), (10, None, "aa")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = language_id.drop_unidentified(documents, documents, ["aa"])
+    assert kept.columns == documents.columns
+    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(6))
+    assert {r["lang"] for r in kept.collect()} == {"aa"}
+    assert language_id.drop_unidentified(documents, documents).count() == 12
