@@ -61,3 +61,15 @@ def test_terms_that_stand_only_beside_one_value_are_masked(spark):
     for i, text in enumerate(beside):
         assert masked[i] == text.replace("zorblatt", "").replace("reads", "").replace("bob@example.org", "[EMAIL]")
     assert all(masked[len(beside) + i] == text for i, text in enumerate(others))
+
+
+def test_terms_anywhere_in_a_text_with_the_value_are_masked(spark):
+    # Made-up texts: the name stands far from the address, before it or behind it, and the first text has a
+    # capital that becomes longer in lower case.
+    far = [invented_text(300 + i, 60, "aeioubcd") for i in range(6)]
+    beside = [f"{'\u0130 ' * (i == 0)}Zorblatt {text} bob@example.org {text[::-1]} ZORBLATT" for i, text in enumerate(far)]
+    others = [f"{text} {text[::-1]} {i}" for i in range(40) for text in far]
+    rows = spark.createDataFrame(list(enumerate([*beside, *others])), "doc_id long, text string")
+    masked = {r["doc_id"]: r["text"] for r in mask_personal_data(rows).collect()}
+    for i, text in enumerate([*beside, *others]):
+        assert masked[i] == re.sub("zorblatt", "", text, flags=re.IGNORECASE).replace("bob@example.org", "[EMAIL]")
