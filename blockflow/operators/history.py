@@ -65,7 +65,7 @@ def merge_history(sources: dict[str, DataFrame]) -> DataFrame:
     """
     merged = None
     for rank, (source, raw) in enumerate(sources.items()):
-        first = C.first_captures(C.parse_raw_rows(raw)).select(
+        first = C.first_captures(C.parse_raw_rows(raw), HISTORY_COLUMNS).select(
             "block_number", F.struct(F.lit(rank).alias("rank"), *HISTORY_COLUMNS[1:], F.lit(source).alias("source")).alias("row"))
         merged = first if merged is None else merged.unionByName(first)
     return merged.groupBy("block_number").agg(F.min("row").alias("row")).select("block_number", "row.*").drop("rank")

@@ -53,6 +53,12 @@ def test_each_block_comes_from_its_best_row(spark):
         7000003: of_page, 7000004: of_page}
 
 
+def test_only_what_the_history_holds_is_parsed(spark):
+    raw = spark.createDataFrame([raw_row(7000001, 1, 1)], ", ".join(f"{name} string" for name in RAW_COLUMNS))
+    plan = H.merge_history({"raw_blocks": raw.repartition(2)})._jdf.queryExecution().optimizedPlan().toString()
+    assert "gas_used_raw" in plan and "regexp_replace(coalesce(slot_raw" not in plan
+
+
 @pytest.mark.parametrize("chunk_rows", [3, 100_000])
 def test_backfill_plan(spark, chunk_rows):
     made = random.Random(2)
