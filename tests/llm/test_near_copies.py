@@ -4,6 +4,7 @@ import random
 import re
 from itertools import combinations
 
+from blockflow.llm import near_copies
 from blockflow.llm.near_copies import connected_components, drop_near_copies, find_near_copies
 from tests.llm.conftest import invented_text
 
@@ -109,3 +110,18 @@ def test_one_row_stays_of_near_copies_with_equal_or_no_doc_id(spark):
             (None, second + " more"), (None, second)]
     kept = drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r["text"].startswith(first), r["doc_id"]) for r in kept) == [(False, None), (True, 7)]
+
+
+def test_large_groups_of_near_copies_are_not_compared_pair_by_pair(spark, monkeypatch):
+    words = invented_text(7, 200).split()
+    rows = [(i, " ".join([*words[:i % 200], f"changed{i}", *words[i % 200 + 1:]])) for i in range(400)]
+    compared, confirmed = [], near_copies._confirmed
+
+    def counted(candidates, *others):
+        compared.append(candidates.count())
+        return confirmed(candidates, *others)
+
+    monkeypatch.setattr(near_copies, "_confirmed", counted)
+    found = near_copies.find_near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {row.component_id for row in found.collect()} == {0}
+    assert sum(compared) <= near_copies.ORDERS * len(rows)
