@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from blockflow.llm.bitmaps import rows_that_may_join
 from blockflow.llm.personal_data import find_personal_data, mask_personal_data
 from tests.llm.conftest import invented_text
 
@@ -73,3 +74,17 @@ def test_terms_anywhere_in_a_text_with_the_value_are_masked(spark):
     masked = {r["doc_id"]: r["text"] for r in mask_personal_data(rows).collect()}
     for i, text in enumerate([*beside, *others]):
         assert masked[i] == re.sub("zorblatt", "", text, flags=re.IGNORECASE).replace("bob@example.org", "[EMAIL]")
+
+
+def test_only_column_expressions_are_used(documents, capsys):
+    find_personal_data(documents).explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Python" not in plan and "Arrow" not in plan
+
+
+def test_rows_are_kept_if_their_key_occurs(spark):
+    keys = [-(1 << 63), -65, -64, -1, 0, 1, 63, 64, (1 << 63) - 1]
+    rows = spark.createDataFrame([(key,) for key in [*keys, None, 2, 65, -2]], "key long")
+    wanted = spark.createDataFrame([(key,) for key in [*keys, keys[0], None]], "key long")
+    assert sorted(row.key for row in rows_that_may_join(rows, wanted, "key").collect()) == sorted(keys)
+    assert rows_that_may_join(rows, wanted.limit(0), "key").count() == 0
